@@ -23,7 +23,10 @@ from geotables.operators.relational import (
     left_join_mapped_keys as _left_join_mapped_keys,
 )
 from geotables.operators.sketches import approx_distinct_per_group, approx_quantiles_per_group
-from geotables.plans import layers, summary
+from geotables.plans import batch, exports, layers, summary
+from geotables.plans import daily as daily_products
+from geotables.session import scratch_folder
+from geotables.sinks.products import new_run_id
 
 
 # ------------------------------------------------------------ summary family
@@ -219,8 +222,24 @@ def point_layer_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_daily_files(spark: SparkSession, root: str) -> DataFrame:
-    """Current content of the daily folder, a re-delivered path replacing its earlier version."""
-    return daily.merge_daily_files(T.daily_files(spark, root), T.daily_rows(spark, root))
+    """Current content of the daily folder, a re-delivered path replacing its earlier version.
+
+    The listing is upserted into a current-files table keyed by path (with a
+    record of the replaced versions) in a fresh output folder; the lines of the
+    files in that table are returned.
+    """
+    out = scratch_folder(spark, "merge_daily_files")
+    current = daily_products.upsert_current_files(spark, T.daily_files(spark, root), out, new_run_id())
+    return daily_products.merged_lines(current, T.daily_rows(spark, root))
+
+
+def align_files_to_roster(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable current daily file aligned to the roster, written partitioned by file and read back."""
+    files = T.daily_files(spark, root)
+    aligned = daily.align_to_roster(daily.usable_files(files), T.daily_rows(spark, root), daily.roster_ids(T.roster(spark, root)))
+    out = scratch_folder(spark, "align_files_to_roster")
+    daily_products.write_aligned(spark, aligned, out, new_run_id())
+    return daily_products.read_aligned(spark, out)
 
 
 def file_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -265,3 +284,64 @@ def attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def relation_endpoint_check(spark: SparkSession, root: str) -> DataFrame:
     return validation.relation_endpoint_status(T.relations(spark, root), T.attributes(spark, root))
+
+
+# ------------------------------------------------------------ products
+
+
+def geojson_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each summary row serialised as a GeoJSON Feature."""
+    return exports.summary_features(entity_summary(spark, root))
+
+
+def sink_csv_bom(spark: SparkSession, root: str) -> DataFrame:
+    """The summary written as BOM CSV and parsed back."""
+    out = scratch_folder(spark, "sink_csv_bom")
+    exports.write_summary_csv(spark, entity_summary(spark, root), out, new_run_id())
+    return exports.read_summary_csv(spark, out)
+
+
+def summary_geojson_export(spark: SparkSession, root: str) -> DataFrame:
+    """The summary written as point FeatureCollections and read back."""
+    out = scratch_folder(spark, "summary_geojson_export")
+    exports.write_summary_geojson(spark, entity_summary(spark, root), out, new_run_id())
+    return exports.read_summary_geojson(spark, out)
+
+
+def sink_geojson(spark: SparkSession, root: str) -> DataFrame:
+    """The ``loc`` layer written as FeatureCollections and read back."""
+    out = scratch_folder(spark, "sink_geojson")
+    exports.write_loc_geojson(spark, T.relations(spark, root), out, new_run_id())
+    return exports.read_loc_geojson(spark, out)
+
+
+def sink_layers(spark: SparkSession, root: str) -> DataFrame:
+    """The type layers written as one product partitioned by layer; features counted per layer read back."""
+    out = scratch_folder(spark, "sink_layers")
+    exports.write_relation_product(spark, T.relations(spark, root), out, new_run_id(), include_loc=False)
+    feats = exports.read_relation_product(spark, out)
+    return feats.groupBy("layer").agg(F.count(F.lit(1)).alias("n_features"))
+
+
+def relation_layers_export(spark: SparkSession, root: str) -> DataFrame:
+    """Type layers and ``loc`` written as one layered product and read back, one row per feature."""
+    out = scratch_folder(spark, "relation_layers_export")
+    exports.write_relation_product(spark, T.relations(spark, root), out, new_run_id(), include_loc=True)
+    feats = exports.read_relation_product(spark, out)
+    return feats.select(
+        "layer",
+        F.col("id").alias("feature_id"),
+        "geometry_type",
+        F.col("properties.color").alias("color"),
+        F.col("properties.weight").alias("weight"),
+    )
+
+
+def batch_job(spark: SparkSession, root: str) -> DataFrame:
+    """The whole run into a fresh output folder; returns the entity summary."""
+    return batch.run(spark, root, scratch_folder(spark, "batch_job"))
+
+
+def restart_batch_job(spark: SparkSession, root: str) -> DataFrame:
+    """A run stopped part way and rerun; returns the summary read back from the committed product."""
+    return batch.restart_drill(spark, root, scratch_folder(spark, "restart_batch_job"))
