@@ -73,3 +73,24 @@ def connected_components(
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return labels.select(F.col("v").alias("entity_id"), F.col("c").alias("component_id"))
+
+
+# Reference SQL: every vertex's label is the smallest vertex that reaches it
+# (labels only spread to larger vertices, which the component minimum always may).
+RELATION_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT source_id AS a, target_id AS b FROM relations
+  WHERE source_id IS NOT NULL AND target_id IS NOT NULL AND source_id <> target_id
+  UNION
+  SELECT target_id, source_id FROM relations
+  WHERE source_id IS NOT NULL AND target_id IS NOT NULL AND source_id <> target_id
+), v AS (
+  SELECT source_id AS v FROM relations WHERE source_id IS NOT NULL
+  UNION SELECT target_id FROM relations WHERE target_id IS NOT NULL
+), lbl(v, c) AS (
+  SELECT v, v FROM v
+  UNION
+  SELECT e.b, l.c FROM lbl l JOIN e ON l.v = e.a WHERE l.c < e.b
+)
+SELECT v AS entity_id, min(c) AS component_id FROM lbl GROUP BY v
+"""
