@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotables.operators.positions import with_positions
+from geotables.operators.relational import join_bounded
 from geotables.plans.sql import CURRENT_FILES_SQL, ROSTER_IDS_SQL, USABLE_FILES_SQL
 from geotables.tables import CELL_COLUMNS, EXPECTED_DAILY_HEADER
 
@@ -99,9 +100,8 @@ def align_to_roster(usable: DataFrame, rows: DataFrame, ids: DataFrame) -> DataF
     present = matched.select("file_id", "id").distinct()
     n_files = files.agg(F.count(F.lit(1))).scalar()
     indexed = with_positions(files, ["file_id"], name="_file_index")
-    grid = ids.select(
-        "id", F.explode(F.sequence(F.lit(0).cast("long"), n_files - 1)).alias("_file_index")
-    ).join(indexed, "_file_index").drop("_file_index")
+    exploded = ids.select("id", F.explode(F.sequence(F.lit(0).cast("long"), n_files - 1)).alias("_file_index"))
+    grid = join_bounded(exploded, indexed, ["_file_index"]).drop("_file_index")
     pads = grid.join(present, ["file_id", "id"], "left_anti").select(
         "file_id",
         "path",

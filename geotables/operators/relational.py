@@ -118,3 +118,25 @@ def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def head_rows(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows by ``order_by``; planned as a top-k, not a full sort."""
     return df.orderBy(*order_by).limit(n)
+
+
+# Row count up to which a dimension-like table is broadcast.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_bounded(
+    big: DataFrame,
+    small: DataFrame,
+    on: Sequence[str] | Column,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join with ``small`` broadcast only when its row count is checked to be at most ``max_rows``.
+
+    Beyond the bound the join is a shuffle-hash join with ``small`` as the build
+    side, so neither side is ever sent whole to every executor unchecked.  The
+    count runs on the small side only (callers pass a table they have already
+    reduced or checkpointed).
+    """
+    strategy = "broadcast" if small.count() <= max_rows else "shuffle_hash"
+    return big.join(small.hint(strategy), on, how)

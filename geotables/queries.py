@@ -25,6 +25,7 @@ from geotables.operators.relational import (
 from geotables.operators.sketches import approx_distinct_per_group, approx_quantiles_per_group
 from geotables.plans import batch, exports, layers, summary
 from geotables.plans import daily as daily_products
+from geotables.plans import late as daily_late
 from geotables.session import scratch_folder
 from geotables.sinks.products import new_run_id
 
@@ -345,3 +346,18 @@ def batch_job(spark: SparkSession, root: str) -> DataFrame:
 def restart_batch_job(spark: SparkSession, root: str) -> DataFrame:
     """A run stopped part way and rerun; returns the summary read back from the committed product."""
     return batch.restart_drill(spark, root, scratch_folder(spark, "restart_batch_job"))
+
+
+# ------------------------------------------------------------ extra reports
+
+
+def measurement_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Whole measurement lines with at least one issue, with the sorted list of their issues."""
+    return validation.quarantined_lines(T.roster(spark, root), T.measurements(spark, root)).select(
+        "line_no", *T.CELL_COLUMNS, "issues"
+    )
+
+
+def late_daily_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of usable current daily files dated more than seven days before their file's day."""
+    return daily_late.late_lines(T.daily_files(spark, root), T.daily_rows(spark, root))

@@ -31,12 +31,19 @@ def build_session(
     app_name: str = "geotables",
     shuffle_partitions: int = 8,
     extra: dict | None = None,
+    driver_memory: str = "8g",
 ) -> SparkSession:
-    """A session for local runs and tests; clusters bring their own."""
+    """A session for local runs and tests; clusters bring their own.
+
+    In local mode the driver JVM runs every task, so its memory is the only
+    memory setting that matters.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
