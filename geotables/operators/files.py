@@ -80,6 +80,10 @@ def roster_ids(roster: DataFrame) -> DataFrame:
     return roster.select("id").where(F.col("id").isNotNull()).distinct()
 
 
+# Pad rows generated per task when the (file x roster id) grid is built.
+GRID_ROWS_PER_TASK = 5_000_000
+
+
 def align_to_roster(usable: DataFrame, rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Align every usable file to the roster.
 
@@ -87,22 +91,39 @@ def align_to_roster(usable: DataFrame, rows: DataFrame, ids: DataFrame) -> DataF
     null line_no and null cells when the file has none.  Lines whose id is not a
     roster id are dropped.
 
-    The result always holds at least one row per (file, id), so the pad rows are
-    the (file, id) grid minus the pairs present.  The grid is produced by
-    exploding a file index on the roster side (spread over the roster's
-    partitions), and the pairs present come from an anti join on the
-    (file_id, id) pair, which has no hot key.
+    The result holds at least one row per (file, id), so its size is the grid
+    of usable files by roster IDs.  The pad rows are generated per file: files
+    are spread over tasks (enough tasks for about ``GRID_ROWS_PER_TASK`` rows
+    each) and every file explodes into a dense index over the roster IDs, which
+    is joined to the indexed IDs and anti-joined to the (file, id) pairs that
+    have lines.  Both joined tables are broadcast only after their row counts
+    are checked, so the grid itself is never shuffled and comes out clustered
+    by file.  The matched lines are rebalanced on file_id (a large file is split
+    over several tasks), so the whole result is ready for a write partitioned by
+    file.
     """
+    spark = usable.sparkSession
     files = usable.select("file_id", "path")
     matched = rows.join(ids, "id").join(files, "file_id")
     matched = matched.select("file_id", "path", "id", "line_no", *[c for c in CELL_COLUMNS if c != "id"])
-
-    present = matched.select("file_id", "id").distinct()
-    n_files = files.agg(F.count(F.lit(1))).scalar()
-    indexed = with_positions(files, ["file_id"], name="_file_index")
-    exploded = ids.select("id", F.explode(F.sequence(F.lit(0).cast("long"), n_files - 1)).alias("_file_index"))
-    grid = join_bounded(exploded, indexed, ["_file_index"]).drop("_file_index")
-    pads = grid.join(present, ["file_id", "id"], "left_anti").select(
+    matched = matched.hint("rebalance", "file_id")
+
+    present = matched.select("file_id", "id").distinct().checkpoint(eager=True)
+    indexed_ids = with_positions(ids, ["id"], name="_id_index")
+    n_ids = indexed_ids.count()
+    n_files = files.count()
+    if n_ids == 0 or n_files == 0:
+        return matched
+    tasks = max(
+        int(spark.sparkContext.defaultParallelism),
+        -(-n_files * n_ids // GRID_ROWS_PER_TASK),
+    )
+    tasks = max(1, min(tasks, n_files))
+    grid = files.repartition(tasks, "file_id").select(
+        "file_id", "path", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_ids - 1).cast("long"))).alias("_id_index")
+    )
+    grid = join_bounded(grid, indexed_ids.select("_id_index", "id"), ["_id_index"]).drop("_id_index")
+    pads = join_bounded(grid, present, ["file_id", "id"], how="left_anti").select(
         "file_id",
         "path",
         "id",

@@ -48,20 +48,19 @@ def merged_lines(current: DataFrame, rows: DataFrame) -> DataFrame:
 def write_aligned(spark: SparkSession, aligned: DataFrame, out: str, run_id: str) -> str:
     """Write aligned daily rows partitioned by file (one folder per file_id).
 
-    Rows are rebalanced on file_id first, so each folder is written by few
-    tasks instead of every task opening a file per folder; adaptive execution
-    splits a file that holds a large share of the rows over several tasks.
+    The aligned rows arrive clustered by file (see
+    :func:`geotables.operators.files.align_to_roster`), so each folder is
+    written by few tasks instead of every task opening a file per folder.
     """
     return products.write_product(
         spark, out, ALIGNED_DAILY, run_id,
-        lambda p: partitioned_by_file(aligned).write.mode("errorifexists").partitionBy("file_id").parquet(p),
+        lambda p: write_by_file(aligned, p),
         "parquet",
     )
 
 
-def partitioned_by_file(df: DataFrame) -> DataFrame:
-    """``df`` rebalanced on file_id for a write partitioned by file."""
-    return df.hint("rebalance", "file_id")
+def write_by_file(aligned: DataFrame, path: str) -> None:
+    aligned.write.mode("errorifexists").partitionBy("file_id").parquet(path)
 
 
 def read_aligned(spark: SparkSession, out: str) -> DataFrame:

@@ -59,9 +59,12 @@ def relation_categories(relations: DataFrame) -> DataFrame:
     )
 
 
-def with_palette(relations: DataFrame) -> DataFrame:
-    """Attach ``layer_order`` (the category index) and its palette ``color`` to every relation row."""
-    cats = relation_categories(relations).select(
+def with_palette(relations: DataFrame, categories: DataFrame | None = None) -> DataFrame:
+    """Attach ``layer_order`` (the category index) and its palette ``color`` to every relation row.
+
+    ``categories`` may be passed when the caller already ranked the types.
+    """
+    cats = (categories if categories is not None else relation_categories(relations)).select(
         "type", F.col("category_index").alias("layer_order"), palette_color("category_index").alias("color")
     )
     return attach_categories(relations, cats, "type", ["layer_order", "color"])
@@ -85,9 +88,18 @@ def with_feature_ids(df: DataFrame, order_by: str = "edge_no", name: str = "feat
     return with_positions(df, [order_by], name="_fid").withColumn(name, F.col("_fid").cast("string")).drop("_fid")
 
 
-def relation_layers(relations: DataFrame) -> DataFrame:
-    """Every relation as a styled line in the layer of its type."""
-    styled = with_weight(with_palette(with_feature_ids(relations)))
+def relation_layers(
+    relations: DataFrame,
+    positioned: DataFrame | None = None,
+    categories: DataFrame | None = None,
+) -> DataFrame:
+    """Every relation as a styled line in the layer of its type.
+
+    ``positioned`` (relations with ``feature_id``) and ``categories`` may be
+    passed when the caller builds several layers from the same ranking.
+    """
+    positioned = positioned if positioned is not None else with_feature_ids(relations)
+    styled = with_weight(with_palette(positioned, categories))
     x0, y0, x1, y1 = line_xy("source_long", "source_lat", "target_long", "target_lat")
     return styled.select(
         "edge_no",
@@ -103,10 +115,11 @@ def relation_layers(relations: DataFrame) -> DataFrame:
     )
 
 
-def source_node_layer(relations: DataFrame) -> DataFrame:
+def source_node_layer(relations: DataFrame, positioned: DataFrame | None = None) -> DataFrame:
     """The ``loc`` layer: one point per relation at its source, repeats kept."""
     x, y = point_xy("source_long", "source_lat")
-    return with_feature_ids(relations).select(
+    positioned = positioned if positioned is not None else with_feature_ids(relations)
+    return positioned.select(
         "edge_no", "feature_id", "source_id", "target_type", "source_lat", "source_long",
         x.alias("x"), y.alias("y"),
     )
@@ -116,9 +129,10 @@ def layer_manifest(
     relations: DataFrame,
     center: tuple[float, float] = RELATION_VIEW_CENTER,
     zoom: int = RELATION_VIEW_ZOOM,
+    categories: DataFrame | None = None,
 ) -> DataFrame:
     """The relation map's layers in order with feature counts and bounds, plus the fixed view."""
-    cats = relation_categories(relations)
+    cats = categories if categories is not None else relation_categories(relations)
     bx0, by0, bx1, by1 = line_bbox("source_long", "source_lat", "target_long", "target_lat")
     per_type = relations.groupBy("type").agg(
         F.count(F.lit(1)).alias("n_features"),
