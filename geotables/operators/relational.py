@@ -140,3 +140,8 @@ def join_bounded(
     """
     strategy = "broadcast" if small.count() <= max_rows else "shuffle_hash"
     return big.join(small.hint(strategy), on, how)
+
+
+def with_literal(df: DataFrame, name: str, value) -> DataFrame:
+    """``df`` with a constant column; the name and value may be any text, non-ASCII included."""
+    return df.withColumn(name, F.lit(value))

@@ -161,3 +161,7 @@ LEFT_JOIN_MAPPED_KEYS_SQL = """
 SELECT r.edge_no, r.source_id, a.lat, a.long
 FROM relations r LEFT JOIN attributes a ON CAST(r.source_id AS VARCHAR) = a.id
 """
+
+WITH_LITERAL_SQL = """
+SELECT line_no, date, id, value1, value2, lat, long, 'ああああ' AS "テスト" FROM measurements
+"""

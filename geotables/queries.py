@@ -21,6 +21,7 @@ from geotables.operators.relational import (
     enrich,
     head_rows as _head_rows,
     left_join_mapped_keys as _left_join_mapped_keys,
+    with_literal as _with_literal,
 )
 from geotables.operators.sketches import approx_distinct_per_group, approx_quantiles_per_group
 from geotables.plans import batch, exports, layers, summary
@@ -90,6 +91,16 @@ def union_all(spark: SparkSession, root: str) -> DataFrame:
     return m.unionByName(d)
 
 
+# The labelled column added to measurement lines: name "テスト" (test), value "ああああ".
+LITERAL_COLUMN = ("テスト", "ああああ")
+
+
+def with_literal(spark: SparkSession, root: str) -> DataFrame:
+    """Measurement lines with a constant, non-ASCII labelled column."""
+    lines = T.measurements(spark, root).select("line_no", *T.CELL_COLUMNS)
+    return _with_literal(lines, *LITERAL_COLUMN)
+
+
 def left_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Measurement lines left-joined to attribute rows on ID, clashing names suffixed ``_right``."""
     left = T.measurements(spark, root).select("line_no", "id", "lat", "long")

@@ -205,3 +205,16 @@ def test_products_resolve_to_the_latest_commit_only(spark, workdir):
     assert spark.read.parquet(products.require_version(spark, out, "p")).collect()[0]["x"] == 1
     products.write_product(spark, out, "p", "r3", lambda p: df.selectExpr("x + 1 AS x").write.parquet(p), "parquet")
     assert spark.read.parquet(products.require_version(spark, out, "p")).collect()[0]["x"] == 2
+
+
+def test_repeated_header_names_keep_both_columns(spark, workdir):
+    from geotables.sources.csv import unique_names
+
+    assert unique_names(["A", "B", "A", "A", "A.1"]) == ["A", "B", "A.2", "A.3", "A.1"]
+    assert unique_names(["X", "X"]) == ["X", "X.1"]
+    path = os.path.join(workdir, "dup.csv")
+    with open(path, "w") as fh:
+        fh.write("ID,TYPE,ID2,TYPE\n1,A,2,B\n")
+    df = read_typed_csv(spark, path, dedupe_header=True)
+    assert df.columns == ["ID", "TYPE", "ID2", "TYPE.1"]
+    assert tuple(df.collect()[0]) == (1, "A", 2, "B")
