@@ -83,6 +83,11 @@ def enrich(
         *[F.col(c) for c in keys],
         *[F.col(c).alias(c + suffix if c in left.columns else c) for c in right.columns if c not in keys],
     )
+    if how in ("left", "inner"):
+        # Keys that hold a large share of the left rows are spread over several tasks.
+        from geotables.operators.skew import salted_join
+
+        return salted_join(left, renamed, keys, how)
     return left.join(renamed, keys, how)
 
 

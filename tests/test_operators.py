@@ -166,3 +166,19 @@ def test_sketches_stay_within_their_error_bounds(spark):
         for p, qq in ((r["p50"], 0.5), (r["p90"], 0.9)):
             ranks = [i + 1 for i, v in enumerate(vs) if v == p]
             assert ranks and min(abs(k - qq * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_salted_join_equals_the_plain_join_with_a_hot_key(spark):
+    from geotables.operators.skew import hot_keys, salted_join
+
+    # Made-up rows: key "7" holds most of the large side, null keys are common too.
+    large = [(i, "7" if i % 3 else ("8" if i % 2 else None), f"v{i}") for i in range(3000)]
+    large += [(5000 + i, str(i % 50), "x") for i in range(500)]
+    small = [("7", "a"), ("7", "b"), ("8", "c"), ("9", "d"), (None, "e"), ("3", "f")]
+    L = spark.createDataFrame(large, "n long, k string, v string")
+    R = spark.createDataFrame(small, "k string, w string")
+    assert {r["k"] for r in hot_keys(L, ["k"]).collect()} == {"7", "8"}
+    for how in ("left", "inner"):
+        got = sorted(map(tuple, salted_join(L, R, ["k"], how, buckets=7).select("n", "k", "v", "w").collect()), key=repr)
+        exp = sorted(map(tuple, L.join(R, ["k"], how).select("n", "k", "v", "w").collect()), key=repr)
+        assert got == exp
