@@ -97,16 +97,12 @@ def align_to_roster(usable: DataFrame, rows: DataFrame, ids: DataFrame) -> DataF
     each) and every file explodes into a dense index over the roster IDs, which
     is joined to the indexed IDs and anti-joined to the (file, id) pairs that
     have lines.  Both joined tables are broadcast only after their row counts
-    are checked, so the grid itself is never shuffled and comes out clustered
-    by file.  The matched lines are rebalanced on file_id (a large file is split
-    over several tasks), so the whole result is ready for a write partitioned by
-    file.
+    are checked, so building the grid needs no shuffle of the grid itself.
     """
     spark = usable.sparkSession
     files = usable.select("file_id", "path")
     matched = rows.join(ids, "id").join(files, "file_id")
     matched = matched.select("file_id", "path", "id", "line_no", *[c for c in CELL_COLUMNS if c != "id"])
-    matched = matched.hint("rebalance", "file_id")
 
     present = matched.select("file_id", "id").distinct().checkpoint(eager=True)
     indexed_ids = with_positions(ids, ["id"], name="_id_index")
@@ -122,7 +118,7 @@ def align_to_roster(usable: DataFrame, rows: DataFrame, ids: DataFrame) -> DataF
     grid = files.repartition(tasks, "file_id").select(
         "file_id", "path", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_ids - 1).cast("long"))).alias("_id_index")
     )
-    grid = join_bounded(grid, indexed_ids.select("_id_index", "id"), ["_id_index"]).drop("_id_index")
+    grid = join_bounded(grid, indexed_ids.select("_id_index", "id"), ["_id_index"], small_rows=n_ids).drop("_id_index")
     pads = join_bounded(grid, present, ["file_id", "id"], how="left_anti").select(
         "file_id",
         "path",

@@ -46,12 +46,7 @@ def merged_lines(current: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def write_aligned(spark: SparkSession, aligned: DataFrame, out: str, run_id: str) -> str:
-    """Write aligned daily rows partitioned by file (one folder per file_id).
-
-    The aligned rows arrive clustered by file (see
-    :func:`geotables.operators.files.align_to_roster`), so each folder is
-    written by few tasks instead of every task opening a file per folder.
-    """
+    """Write aligned daily rows partitioned by file (one folder per file_id)."""
     return products.write_product(
         spark, out, ALIGNED_DAILY, run_id,
         lambda p: write_by_file(aligned, p),
@@ -60,7 +55,14 @@ def write_aligned(spark: SparkSession, aligned: DataFrame, out: str, run_id: str
 
 
 def write_by_file(aligned: DataFrame, path: str) -> None:
-    aligned.write.mode("errorifexists").partitionBy("file_id").parquet(path)
+    """Write rows partitioned by file_id, one output file per file in the common case.
+
+    The rows are rebalanced on file_id first: without it every task would open
+    a file in every file folder it touches, and small files dominate the cost.
+    Adaptive execution splits a file that holds a large share of the rows over
+    several tasks and merges small ones.
+    """
+    aligned.hint("rebalance", "file_id").write.mode("errorifexists").partitionBy("file_id").parquet(path)
 
 
 def read_aligned(spark: SparkSession, out: str) -> DataFrame:
