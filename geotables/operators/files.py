@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from geotables.operators.positions import with_positions
 from geotables.operators.relational import join_bounded
 from geotables.plans.sql import CURRENT_FILES_SQL, ROSTER_IDS_SQL, USABLE_FILES_SQL
+from geotables.session import reliable_checkpoint
 from geotables.tables import CELL_COLUMNS, EXPECTED_DAILY_HEADER
 
 VERSION_ORDER = ("modified_at", "file_id")
@@ -104,7 +105,7 @@ def align_to_roster(usable: DataFrame, rows: DataFrame, ids: DataFrame) -> DataF
     matched = rows.join(ids, "id").join(files, "file_id")
     matched = matched.select("file_id", "path", "id", "line_no", *[c for c in CELL_COLUMNS if c != "id"])
 
-    present = matched.select("file_id", "id").distinct().checkpoint(eager=True)
+    present = reliable_checkpoint(matched.select("file_id", "id").distinct())
     indexed_ids = with_positions(ids, ["id"], name="_id_index")
     n_ids = indexed_ids.count()
     n_files = files.count()

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geotables.session import reliable_checkpoint
+
 
 def undirected_edges(edges: DataFrame, src: str, dst: str) -> tuple[DataFrame, DataFrame]:
     """(vertices, symmetric edges) from a directed edge list; self-loops and null ends add no edge."""
@@ -41,8 +43,8 @@ def connected_components(
 ) -> DataFrame:
     """``(entity_id, component_id)`` for every vertex; component_id is the smallest vertex number reachable."""
     vertices, sym = undirected_edges(edges, src, dst)
-    sym = sym.checkpoint(eager=True)
-    labels = vertices.select(F.col("v"), F.col("v").alias("c")).checkpoint(eager=True)
+    sym = reliable_checkpoint(sym)
+    labels = reliable_checkpoint(vertices.select(F.col("v"), F.col("v").alias("c")))
     for _ in range(max_rounds):
         # Smallest label among the neighbours of each vertex.
         neighbour_min = (
@@ -55,11 +57,10 @@ def connected_components(
             "v", F.least(F.col("c"), F.coalesce(F.col("nc"), F.col("c"))).alias("c")
         )
         # Pointer jumping: take the label of the label.
-        jumped = (
+        jumped = reliable_checkpoint(
             stepped.alias("s")
             .join(stepped.alias("t"), F.col("s.c") == F.col("t.v"), "left")
             .select(F.col("s.v").alias("v"), F.least(F.col("s.c"), F.coalesce(F.col("t.c"), F.col("s.c"))).alias("c"))
-            .checkpoint(eager=True)
         )
         changed = (
             jumped.alias("n").join(labels.alias("o"), "v")

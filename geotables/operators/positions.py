@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geotables.session import reliable_checkpoint
+
 
 def _order_exprs(order_by: Sequence[str | Column]) -> list[Column]:
     out = []
@@ -38,12 +40,11 @@ def with_positions(
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _order_exprs(order_by)
-    ranged = (
+    ranged = reliable_checkpoint(
         df.repartitionByRange(num_partitions, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pos_part", F.spark_partition_id())
         .withColumn("_pos_mono", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_pos_part").agg(
         F.count(F.lit(1)).alias("_pos_n"), F.min("_pos_mono").alias("_pos_first")

@@ -107,3 +107,13 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def reliable_checkpoint(df):
+    """Checkpoint ``df`` eagerly into the shared checkpoint folder, cutting its lineage.
+
+    The folder comes from the session (``spark.checkpoint.dir``); one is chosen
+    only when the session names none.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
