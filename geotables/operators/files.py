@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from geotables.operators.positions import with_positions
 from geotables.operators.relational import join_bounded
 from geotables.plans.sql import CURRENT_FILES_SQL, ROSTER_IDS_SQL, USABLE_FILES_SQL
-from geotables.session import reliable_checkpoint
 from geotables.tables import CELL_COLUMNS, EXPECTED_DAILY_HEADER
 
 VERSION_ORDER = ("modified_at", "file_id")
@@ -81,11 +80,11 @@ def roster_ids(roster: DataFrame) -> DataFrame:
     return roster.select("id").where(F.col("id").isNotNull()).distinct()
 
 
-# Pad rows generated per task when the (file x roster id) grid is built.
-GRID_ROWS_PER_TASK = 5_000_000
+# Roster IDs per block when pad rows are generated; bounds every collected list.
+ID_BLOCK = 4096
 
 
-def align_to_roster(usable: DataFrame, rows: DataFrame, ids: DataFrame) -> DataFrame:
+def align_to_roster(usable: DataFrame, rows: DataFrame, ids: DataFrame, block: int = ID_BLOCK) -> DataFrame:
     """Align every usable file to the roster.
 
     For each (file, roster id): the file's lines with that id, or one row with a
@@ -93,34 +92,39 @@ def align_to_roster(usable: DataFrame, rows: DataFrame, ids: DataFrame) -> DataF
     roster id are dropped.
 
     The result holds at least one row per (file, id), so its size is the grid
-    of usable files by roster IDs.  The pad rows are generated per file: files
-    are spread over tasks (enough tasks for about ``GRID_ROWS_PER_TASK`` rows
-    each) and every file explodes into a dense index over the roster IDs, which
-    is joined to the indexed IDs and anti-joined to the (file, id) pairs that
-    have lines.  Both joined tables are broadcast only after their row counts
-    are checked, so building the grid needs no shuffle of the grid itself.
+    of usable files by roster IDs; the grid is never shuffled.  Roster IDs get a
+    dense index and are grouped into blocks of ``block`` IDs.  Each usable file
+    explodes into one row per block; that row is joined to the block's ID list
+    and to the file's set of IDs present in the block (both at most ``block``
+    long), and the pad IDs are the block's IDs minus the present ones, exploded
+    only after the last shuffle.  Shuffles move about files x IDs / ``block``
+    small rows plus the lines themselves.
     """
-    spark = usable.sparkSession
     files = usable.select("file_id", "path")
     matched = rows.join(ids, "id").join(files, "file_id")
     matched = matched.select("file_id", "path", "id", "line_no", *[c for c in CELL_COLUMNS if c != "id"])
 
-    present = reliable_checkpoint(matched.select("file_id", "id").distinct())
-    indexed_ids = with_positions(ids, ["id"], name="_id_index")
+    indexed_ids = with_positions(ids, ["id"], name="_id_index").withColumn(
+        "_block", F.floor(F.col("_id_index") / F.lit(block)).cast("long")
+    )
     n_ids = indexed_ids.count()
-    n_files = files.count()
-    if n_ids == 0 or n_files == 0:
+    if n_ids == 0:
         return matched
-    tasks = max(
-        int(spark.sparkContext.defaultParallelism),
-        -(-n_files * n_ids // GRID_ROWS_PER_TASK),
+    n_blocks = -(-n_ids // block)
+    blocks = indexed_ids.groupBy("_block").agg(F.array_sort(F.collect_list("id")).alias("_ids"))
+    present = (
+        matched.select("file_id", "id")
+        .join(indexed_ids.select("id", "_block"), "id")
+        .groupBy("file_id", "_block")
+        .agg(F.collect_set("id").alias("_present"))
     )
-    tasks = max(1, min(tasks, n_files))
-    grid = files.repartition(tasks, "file_id").select(
-        "file_id", "path", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_ids - 1).cast("long"))).alias("_id_index")
+    file_blocks = files.select(
+        "file_id", "path", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))).alias("_block")
     )
-    grid = join_bounded(grid, indexed_ids.select("_id_index", "id"), ["_id_index"], small_rows=n_ids).drop("_id_index")
-    pads = join_bounded(grid, present, ["file_id", "id"], how="left_anti").select(
+    with_ids = join_bounded(file_blocks, blocks, ["_block"], small_rows=n_ids)
+    with_present = with_ids.join(present, ["file_id", "_block"], "left")
+    missing = F.array_except(F.col("_ids"), F.coalesce(F.col("_present"), F.array().cast("array<string>")))
+    pads = with_present.select("file_id", "path", F.explode(missing).alias("id")).select(
         "file_id",
         "path",
         "id",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -91,14 +92,15 @@ def test_upsert_does_not_depend_on_the_order_of_versions(spark):
         assert sorted((r["path"], r["file_id"]) for r in state.collect()) == expected
 
 
-def test_alignment_equals_a_loop_over_files(spark):
+@pytest.mark.parametrize("block", [4096, 7])
+def test_alignment_equals_a_loop_over_files(spark, block):
     root = data_dir("sf0.001")
     files, rows, roster = T.daily_files(spark, root), T.daily_rows(spark, root), T.roster(spark, root)
     usable = daily.usable_files(files)
     ids = daily.roster_ids(roster)
     got = sorted(
         (r["file_id"], r["id"], r["line_no"] if r["line_no"] is not None else -1)
-        for r in daily.align_to_roster(usable, rows, ids).collect()
+        for r in daily.align_to_roster(usable, rows, ids, block=block).collect()
     )
     id_list = [r["id"] for r in ids.collect()]
     expected = []
