@@ -158,6 +158,26 @@ def file_coverage(usable: DataFrame, rows: DataFrame, ids: DataFrame) -> DataFra
     )
 
 
+def line_ranks(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``_rank``: each line's 0-based position inside its file by line_no.
+
+    Files whose line numbers are dense (max - min + 1 = count, the normal case)
+    get ``line_no - min`` from one grouped aggregate; only files with gaps are
+    ranked by sorting, so the sort never runs over the whole table when the
+    numbering is regular.
+    """
+    stats = rows.groupBy("file_id").agg(
+        F.min("line_no").alias("_first"), F.max("line_no").alias("_last"), F.count(F.lit(1)).alias("_n")
+    ).withColumn("_dense", F.col("_last") - F.col("_first") + 1 == F.col("_n"))
+    tagged = rows.join(stats.select("file_id", "_first", "_dense"), "file_id")
+    dense = tagged.where("_dense").withColumn("_rank", F.col("line_no") - F.col("_first")).drop("_first", "_dense")
+    gappy = tagged.where(~F.col("_dense")).drop("_first", "_dense")
+    ranked = with_positions(gappy, ["file_id", "line_no"], "_global")
+    firsts = ranked.groupBy("file_id").agg(F.min("_global").alias("_g0"))
+    gappy_ranked = ranked.join(firsts, "file_id").withColumn("_rank", F.col("_global") - F.col("_g0")).drop("_global", "_g0")
+    return dense.unionByName(gappy_ranked)
+
+
 def content_fingerprints(rows: DataFrame) -> DataFrame:
     """Per file with lines: line count and an order-sensitive fingerprint of its cells.
 
@@ -167,9 +187,7 @@ def content_fingerprints(rows: DataFrame) -> DataFrame:
     order-independent aggregates and so run partially before the shuffle.  No
     file is ever collected into one group.
     """
-    ranked = with_positions(rows.select("file_id", "line_no", *CELL_COLUMNS), ["file_id", "line_no"], "_global")
-    first = ranked.groupBy("file_id").agg(F.min("_global").alias("_first"))
-    ranked = ranked.join(first, "file_id").withColumn("_rank", F.col("_global") - F.col("_first"))
+    ranked = line_ranks(rows.select("file_id", "line_no", *CELL_COLUMNS))
     # Null-safe cell encoding: a null and an empty string hash differently.
     cells = [F.coalesce(F.concat(F.lit("v"), F.col(c)), F.lit("n")) for c in CELL_COLUMNS]
     h1 = F.xxhash64(F.col("_rank"), *cells)

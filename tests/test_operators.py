@@ -184,3 +184,18 @@ def test_salted_join_equals_the_plain_join_with_a_hot_key(spark):
         got = sorted(map(tuple, salted_join(L, R, ["k"], how, buckets=7).select("n", "k", "v", "w").collect()), key=repr)
         exp = sorted(map(tuple, L.join(R, ["k"], how).select("n", "k", "v", "w").collect()), key=repr)
         assert got == exp
+
+
+def test_duplicate_content_ignores_line_numbering_gaps(spark):
+    schema = "file_id long, line_no long, date string, id string, value1 string, value2 string, lat string, long string"
+    # Made-up files: 1 and 2 hold the same lines (2 with gaps in its numbering), 3 differs in one null cell.
+    body = [("2024/1/1", "7", "1", "2", None, "x"), ("2024/1/1", "8", "", " 3", "y", None)]
+    rows = [(1, 2 + i, *c) for i, c in enumerate(body)]
+    rows += [(2, 10 + 5 * i, *c) for i, c in enumerate(body)]
+    rows += [(3, 2, *body[0]), (3, 3, "2024/1/1", "8", "", " 3", "y", "")]
+    df = spark.createDataFrame(rows, schema)
+    ranks = {(r["file_id"], r["line_no"]): r["_rank"] for r in daily.line_ranks(df).collect()}
+    assert ranks[(2, 10)] == 0 and ranks[(2, 15)] == 1 and ranks[(1, 3)] == 1
+    prints = {r["file_id"]: (r["n_lines"], r["fp1"], r["fp2"]) for r in daily.content_fingerprints(df).collect()}
+    assert prints[1] == prints[2]
+    assert prints[1] != prints[3]
