@@ -79,3 +79,32 @@ def test_line_centroid_and_bbox_null_the_whole_line(spark):
     assert tuple(rows[1]) == (1.0, 1.0, 1.0, 1.0, 1.0, 1.0)
     assert all(v is None for v in rows[2])
     assert not math.isnan(rows[0][0])
+
+
+def _python_number(cell):
+    import re
+
+    if cell is None:
+        return None
+    t = cell.strip(" ")
+    if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t, flags=re.ASCII):
+        return float(t)
+    return None
+
+
+def test_number_rule_matches_a_plain_python_version(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("0123456789+-.eE ,") + ["１", "　", "\t", "a", "d"])
+    cells = st.lists(st.one_of(st.none(), st.text(alphabet, max_size=8)), min_size=1, max_size=60)
+
+    @settings(max_examples=15, deadline=None)
+    @given(cells)
+    def check(values):
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, c string")
+        got = {r["i"]: r["n"] for r in df.select("i", parse_number("c").alias("n")).collect()}
+        for i, v in enumerate(values):
+            assert got[i] == _python_number(v), repr(v)
+
+    check()
