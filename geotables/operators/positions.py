@@ -36,12 +36,14 @@ def with_positions(
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the 0-based position of each row by ``order_by`` (ascending, nulls first)."""
-    spark = df.sparkSession
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _order_exprs(order_by)
+    # Without an explicit count, adaptive execution coalesces adjacent range
+    # partitions of a small input, which keeps their order.
+    ranged_input = (
+        df.repartitionByRange(*order) if num_partitions is None else df.repartitionByRange(num_partitions, *order)
+    )
     ranged = reliable_checkpoint(
-        df.repartitionByRange(num_partitions, *order)
+        ranged_input
         .sortWithinPartitions(*order)
         .withColumn("_pos_part", F.spark_partition_id())
         .withColumn("_pos_mono", F.monotonically_increasing_id())
