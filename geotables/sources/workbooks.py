@@ -33,6 +33,9 @@ NS_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
+# Records handed back to Spark per Arrow batch.
+ROWS_PER_BATCH = 10000
+
 
 def column_index(letters: str) -> int:
     """0-based column index of a column reference such as ``A`` or ``AB``."""
@@ -187,8 +190,10 @@ def read_workbooks(
             for path, content in zip(batch["path"], batch["content"]):
                 name = urllib.parse.unquote(posixpath.basename(path))
                 rows = decode_workbook(name, bytes(content), sheet, skip_rows, header_t)
-                frame = pd.DataFrame(rows, columns=col_names)
-                frame["sheet_row"] = frame["sheet_row"].astype("int64")
-                yield frame
+                # Hand rows back in bounded batches, however long the sheet is.
+                for start in range(0, max(len(rows), 1), ROWS_PER_BATCH):
+                    frame = pd.DataFrame(rows[start:start + ROWS_PER_BATCH], columns=col_names)
+                    frame["sheet_row"] = frame["sheet_row"].astype("int64")
+                    yield frame
 
     return files.mapInPandas(decode, schema)
