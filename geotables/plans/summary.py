@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from geotables.functions.numbers import parse_number, parse_slash_date
 from geotables.operators.files import lines_of, usable_files
 from geotables.operators.positions import with_positions
-from geotables.operators.relational import mean_by_key, one_per_key
+from geotables.operators.relational import cast_measures, mean_by_key, one_per_key
 from geotables.plans.sql import (
     MEANS_SQL,
     ONE_ATTRIBUTE_ROW_SQL,
@@ -89,8 +89,6 @@ def daily_entity_means(measurements: DataFrame) -> DataFrame:
 
 def cast_measurements(measurements: DataFrame) -> DataFrame:
     """Measurement values as doubles, with a count of non-numeric cells per line."""
-    from geotables.operators.relational import cast_measures
-
     return cast_measures(measurements.select("line_no", *MEASURES), MEASURES).select(
         "line_no", "value1", "value2", "bad_cells"
     )
