@@ -55,14 +55,14 @@ def write_aligned(spark: SparkSession, aligned: DataFrame, out: str, run_id: str
 
 
 def write_by_file(aligned: DataFrame, path: str) -> None:
-    """Write rows partitioned by file_id, one output file per file in the common case.
+    """Write aligned rows partitioned by file_id.
 
-    The rows are rebalanced on file_id first: without it every task would open
-    a file in every file folder it touches, and small files dominate the cost.
-    Adaptive execution splits a file that holds a large share of the rows over
-    several tasks and merges small ones.
+    The aligned rows come clustered by file (see
+    :func:`geotables.operators.files.align_to_roster`), so each task writes the
+    folders of its own files and each folder gets about two files (pads and
+    lines) instead of one per task.
     """
-    aligned.hint("rebalance", "file_id").write.mode("errorifexists").partitionBy("file_id").parquet(path)
+    aligned.write.mode("errorifexists").partitionBy("file_id").parquet(path)
 
 
 def read_aligned(spark: SparkSession, out: str) -> DataFrame:
