@@ -71,10 +71,12 @@ def with_palette(relations: DataFrame, categories: DataFrame | None = None) -> D
 
 
 def strength_range(relations: DataFrame) -> tuple[F.Column, F.Column]:
-    """Scalar subqueries for the smallest and largest non-null strength of the whole table."""
-    lo = relations.agg(F.min("relation")).scalar()
-    hi = relations.agg(F.max("relation")).scalar()
-    return lo, hi
+    """The smallest and largest non-null strength of the whole table.
+
+    One scalar subquery returns both as a struct; it is planned once and reused.
+    """
+    both = relations.agg(F.struct(F.min("relation").alias("lo"), F.max("relation").alias("hi"))).scalar()
+    return both["lo"], both["hi"]
 
 
 def with_weight(relations: DataFrame, name: str = "weight") -> DataFrame:
