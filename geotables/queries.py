@@ -27,6 +27,7 @@ from geotables.operators.sketches import approx_distinct_per_group, approx_quant
 from geotables.plans import batch, exports, layers, summary
 from geotables.plans import daily as daily_products
 from geotables.plans import late as daily_late
+from geotables.plans import reports
 from geotables.session import scratch_folder
 from geotables.sinks.products import new_run_id
 
@@ -372,3 +373,13 @@ def measurement_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def late_daily_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of usable current daily files dated more than seven days before their file's day."""
     return daily_late.late_lines(T.daily_files(spark, root), T.daily_rows(spark, root))
+
+
+def relation_hubs(spark: SparkSession, root: str) -> DataFrame:
+    """Per entity: out- and in-degree and total strength over the relation table."""
+    return reports.relation_hubs(T.relations(spark, root))
+
+
+def entity_daily_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per roster ID and day: usable current daily files and lines that carry it."""
+    return reports.entity_daily_coverage(T.roster(spark, root), T.daily_files(spark, root), T.daily_rows(spark, root))

@@ -27,6 +27,7 @@ PLANNED = [
     "daily_file_validation", "roster_validation", "attribute_validation", "measurement_validation",
     "relation_validation", "attribute_conflicts", "relation_endpoint_check", "geojson_features",
     "approx_distinct_ids_per_file", "approx_value_quantiles", "sort_by_key", "late_daily_lines",
+    "relation_hubs", "entity_daily_coverage", "with_literal", "measurement_quarantine",
 ]
 
 
