@@ -136,62 +136,77 @@ def layer_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def palette_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Each relation's palette colour by the first-seen rank of its type."""
     return layers.palette_by_category(T.relations(spark, root))
 
 
 def feature_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Each relation's 0-based position by edge_no, as text."""
     return layers.feature_ids(T.relations(spark, root))
 
 
 def minmax_weight(spark: SparkSession, root: str) -> DataFrame:
+    """Relation strength scaled to a width from 1 to 11 over the whole table."""
     return layers.minmax_weights(T.relations(spark, root))
 
 
 def value_range(spark: SparkSession, root: str) -> DataFrame:
+    """Smallest and largest relation strength over the whole table."""
     return layers.value_range(T.relations(spark, root))
 
 
 def categories_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct relation types with their first edge_no and 0-based rank of first appearance."""
     return layers.categories(T.relations(spark, root))
 
 
 def feature_style(spark: SparkSession, root: str) -> DataFrame:
+    """Each relation line's style record: palette colour by type and min-max width."""
     return layers.feature_styles(T.relations(spark, root))
 
 
 def lookup_category(spark: SparkSession, root: str) -> DataFrame:
+    """Each relation's colour from the fixed type-colour table (null without an entry)."""
     return layers.lookup_colors(T.relations(spark, root), T.type_styles(spark, root))
 
 
 def fixed_style(spark: SparkSession, root: str) -> DataFrame:
+    """The fixed styling: colour from the type-colour table and width strength / 10."""
     return layers.fixed_styles(T.relations(spark, root), T.type_styles(spark, root))
 
 
 def type_strength_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per relation type: edge count, total and mean strength, and its layer colour."""
     return layers.type_strength_summary(T.relations(spark, root))
 
 
 def filter_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Relation rows whose type is exactly ``A->B``."""
     return layers.filter_by_type(T.relations(spark, root), "A->B")
 
 
 def project_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Relation source ID, its type and coordinates for every row."""
     return layers.project_source_columns(T.relations(spark, root))
 
 
 def lines_from_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Each relation as the coordinates of a two-vertex line from source to target."""
     return layers.line_coordinates_of(T.relations(spark, root))
 
 
 def assign_crs(spark: SparkSession, root: str) -> DataFrame:
+    """Each relation's source point labelled EPSG:4326 without moving it (all null without a point)."""
     return layers.source_points_with_srid(T.relations(spark, root), 4326)
 
 
 def centroid_xy(spark: SparkSession, root: str) -> DataFrame:
+    """Midpoint of each relation line (null when a coordinate is missing)."""
     return layers.line_centroids(T.relations(spark, root))
 
 
 def feature_bbox(spark: SparkSession, root: str) -> DataFrame:
+    """Bounding box of each relation line (all null when a coordinate is missing)."""
     return layers.line_bboxes(T.relations(spark, root))
 
 
@@ -204,30 +219,37 @@ def relation_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def points_from_xy(spark: SparkSession, root: str) -> DataFrame:
+    """Attribute rows with x/y parsed from their text longitude and latitude."""
     return layers.points_from_text(T.attributes(spark, root))
 
 
 def to_web_mercator(spark: SparkSession, root: str) -> DataFrame:
+    """Attribute coordinates projected to Web Mercator metres."""
     return layers.web_mercator_points(T.attributes(spark, root))
 
 
 def entity_layer(spark: SparkSession, root: str) -> DataFrame:
+    """The summary as the point layer ``id``: dense feature ids, parsed points and an ID/VALUE1 popup."""
     return layers.entity_layer(entity_summary(spark, root))
 
 
 def popup_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Each summary row's popup object with ID and VALUE1."""
     return layers.popups(entity_summary(spark, root))
 
 
 def layer_center(spark: SparkSession, root: str) -> DataFrame:
+    """Map centre of the point layer: plain mean latitude and longitude of the summary's points."""
     return layers.layer_center(entity_summary(spark, root))
 
 
 def mercator_layer_center(spark: SparkSession, root: str) -> DataFrame:
+    """Map centre of the point layer computed in Web Mercator metres."""
     return layers.mercator_layer_center(entity_summary(spark, root))
 
 
 def point_layer_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The point map's manifest: the ``id`` layer's count, bounds, computed centre and zoom."""
     return layers.point_layer_manifest(entity_summary(spark, root))
 
 
@@ -256,19 +278,23 @@ def align_files_to_roster(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per usable daily file: lines, roster IDs covered and missed, and lines with unknown IDs."""
     files = T.daily_files(spark, root)
     return daily.file_coverage(daily.usable_files(files), T.daily_rows(spark, root), daily.roster_ids(T.roster(spark, root)))
 
 
 def daily_file_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Daily files that are zero-byte, badly headed, header-only, replaced or copies of another path."""
     return daily.daily_file_issues(T.daily_files(spark, root), T.daily_rows(spark, root))
 
 
 def approx_distinct_ids_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of distinct non-null IDs in each daily file (HyperLogLog++)."""
     return approx_distinct_per_group(T.daily_rows(spark, root), ["file_id"], "id")
 
 
 def approx_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median and 90th percentile of the numeric value1 cells per entity, with exact counts."""
     return approx_quantiles_per_group(T.measurements(spark, root), ["id"], "value1")
 
 
@@ -276,26 +302,32 @@ def approx_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def roster_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Roster rows with blank, repeated or unmatched IDs, one row per issue."""
     return validation.roster_issues(T.roster(spark, root), T.attributes(spark, root), T.measurements(spark, root))
 
 
 def attribute_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Attribute rows with a null ID or unusable coordinates, counted per distinct row and issue."""
     return validation.attribute_issues(T.attributes(spark, root))
 
 
 def measurement_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Measurement lines with a null or unknown ID, a bad date or non-numeric values, one row per issue."""
     return validation.measurement_issues(T.roster(spark, root), T.measurements(spark, root))
 
 
 def relation_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Relation rows with missing coordinates or strength, non-standard type spelling or repeated edges."""
     return validation.relation_issues(T.relations(spark, root))
 
 
 def attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """IDs whose attribute rows disagree on coordinates, with row and distinct-pair counts."""
     return validation.attribute_conflicts(T.attributes(spark, root))
 
 
 def relation_endpoint_check(spark: SparkSession, root: str) -> DataFrame:
+    """Relation endpoints whose coordinates are missing from or disagree with the attribute table."""
     return validation.relation_endpoint_status(T.relations(spark, root), T.attributes(spark, root))
 
 
