@@ -58,7 +58,7 @@ def test_inferred_types_widen_integers(spark, workdir):
 
 
 def test_bom_csv_round_trip_and_bytes(spark, workdir):
-    rows = [("a", " x ", "", None, 150.0), ("b,c", 'q"q', "髙", None, 1e7), ("d", "e", "f", "g", None)]
+    rows = [("a", " x ", "", None, 150.0), ("b,c", 'q"q', "髙", None, 1e7), ("d", "e\nf", "f", "g", None)]
     df = spark.createDataFrame(rows, "k string, v string, w string, n string, d double").repartition(2)
     path = os.path.join(workdir, "out")
     write_bom_csv(df, path)
