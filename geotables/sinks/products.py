@@ -34,6 +34,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("format", T.StringType()),
+    T.StructField("input_key", T.StringType()),
 ])
 
 
@@ -52,10 +53,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def commit(spark: SparkSession, root: str, product: str, run_id: str, path: str, fmt: str) -> None:
-    """Record ``path`` as the current version of ``product``."""
+def commit(
+    spark: SparkSession, root: str, product: str, run_id: str, path: str, fmt: str, input_key: str | None = None
+) -> None:
+    """Record ``path`` as the current version of ``product``, built from inputs with ``input_key``."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    record = spark.createDataFrame([(product, run_id, stamp, path, fmt)], COMMIT_SCHEMA)
+    record = spark.createDataFrame([(product, run_id, stamp, path, fmt, input_key)], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(join_path(root, product, "_commits", f"{stamp}-{run_id}"))
 
 
@@ -66,15 +69,17 @@ def write_product(
     run_id: str,
     write: Callable[[str], None],
     fmt: str,
+    input_key: str | None = None,
 ) -> str:
     """Write a product version with ``write(path)`` and commit it; returns the version path.
 
     ``write`` must create ``path`` itself (Spark writers with ``errorifexists``),
-    so a version is never appended to.
+    so a version is never appended to.  ``input_key`` identifies the inputs the
+    version was built from, so a resumed run can tell whether it is still current.
     """
     path = version_path(root, product, run_id)
     write(path)
-    commit(spark, root, product, run_id, path, fmt)
+    commit(spark, root, product, run_id, path, fmt, input_key)
     return path
 
 
@@ -96,6 +101,40 @@ def current_version(spark: SparkSession, root: str, product: str) -> str | None:
     return latest[0]["path"] if latest else None
 
 
+def current_input_key(spark: SparkSession, root: str, product: str) -> str | None:
+    """The input key recorded with the latest committed version of a product, or None."""
+    latest = commits(spark, root, product).orderBy(F.col("committed_at").desc(), F.col("run_id").desc()).limit(1).collect()
+    return latest[0]["input_key"] if latest else None
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A key for the current state of input folders: every file's path, size and modification time.
+
+    Only file-system metadata is read (one listing per input), never the data.
+    A missing input is part of the key too.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha256()
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        entries = []
+        if fs.exists(p):
+            it = fs.listFiles(p, True)
+            while it.hasNext():
+                status = it.next()
+                entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+        else:
+            entries.append(f"{path}|missing")
+        for e in sorted(entries):
+            digest.update(e.encode("utf-8"))
+            digest.update(b"\n")
+    return digest.hexdigest()
+
+
 def require_version(spark: SparkSession, root: str, product: str) -> str:
     path = current_version(spark, root, product)
     if path is None:
