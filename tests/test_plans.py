@@ -92,3 +92,19 @@ def test_filter_and_projection_reach_the_scan(spark):
     plan = plan_text(Q.entity_summary(spark, data_dir("sf0.001")))
     for schema in re.findall(r"ReadSchema: (struct<[^>]*>)", plan):
         assert "line_no" not in schema and "date" not in schema
+
+
+def test_summary_shuffles_each_input_once(spark):
+    """With broadcasts off (as for large inputs), the summary needs exactly three shuffles.
+
+    Measurements and attributes are aggregated map-side before their shuffle, and
+    both joins reuse the id partitioning of their inputs.
+    """
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(Q.entity_summary(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert plan.count("partial_avg") == 2 and "partial_min" in plan
