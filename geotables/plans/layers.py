@@ -1,8 +1,8 @@
 """Map layers: styled relation lines, source points, the entity point layer, manifests.
 
-Whole-table statistics (the strength range used for widths) are scalar
-subqueries, planned as one small aggregate job whose result is inlined into the
-projection; no cross join and no global window.  Category ranks and feature ids
+Whole-table statistics (the strength range used for widths) come from one
+small aggregate over the strength column whose two numbers are used as
+literals; no cross join and no global window.  Category ranks and feature ids
 come from :mod:`geotables.operators.positions`, which numbers rows without
 sending them through one task.
 """
@@ -71,17 +71,24 @@ def with_palette(relations: DataFrame, categories: DataFrame | None = None) -> D
 
 
 def strength_range(relations: DataFrame) -> tuple[F.Column, F.Column]:
-    """The smallest and largest non-null strength of the whole table.
+    """The smallest and largest non-null strength of the whole table, as literals.
 
-    One scalar subquery returns both as a struct; it is planned once and reused.
+    One aggregate over the strength column alone (partial per task, then one
+    row) runs once; its two numbers are used as literals, so the width
+    expression, which refers to them several times, does not repeat the
+    aggregation per reference.
     """
-    both = relations.agg(F.struct(F.min("relation").alias("lo"), F.max("relation").alias("hi"))).scalar()
-    return both["lo"], both["hi"]
+    row = relations.select("relation").agg(F.min("relation").alias("lo"), F.max("relation").alias("hi")).first()
+    return F.lit(row["lo"]).cast("long"), F.lit(row["hi"]).cast("long")
 
 
-def with_weight(relations: DataFrame, name: str = "weight") -> DataFrame:
-    """Strength scaled to a line width from 1 to 11 over the whole table."""
-    lo, hi = strength_range(relations)
+def with_weight(relations: DataFrame, name: str = "weight", range_of: DataFrame | None = None) -> DataFrame:
+    """Strength scaled to a line width from 1 to 11 over the whole table.
+
+    ``range_of`` is the table the range is taken over when ``relations`` is a
+    derived frame (the raw table prunes to one column at the scan).
+    """
+    lo, hi = strength_range(range_of if range_of is not None else relations)
     return relations.withColumn(name, minmax_weight("relation", lo, hi))
 
 
@@ -101,7 +108,7 @@ def relation_layers(
     passed when the caller builds several layers from the same ranking.
     """
     positioned = positioned if positioned is not None else with_feature_ids(relations)
-    styled = with_weight(with_palette(positioned, categories))
+    styled = with_weight(with_palette(positioned, categories), range_of=relations)
     x0, y0, x1, y1 = line_xy("source_long", "source_lat", "target_long", "target_lat")
     return styled.select(
         "edge_no",
