@@ -218,3 +218,20 @@ def test_repeated_header_names_keep_both_columns(spark, workdir):
     df = read_typed_csv(spark, path, dedupe_header=True)
     assert df.columns == ["ID", "TYPE", "ID2", "TYPE.1"]
     assert tuple(df.collect()[0]) == (1, "A", 2, "B")
+
+
+def test_input_fingerprint_follows_file_changes(spark, workdir):
+    import time
+
+    folder = os.path.join(workdir, "inputs")
+    os.makedirs(os.path.join(folder, "t.parquet"))
+    part = os.path.join(folder, "t.parquet", "part-0.parquet")
+    with open(part, "wb") as fh:
+        fh.write(b"one")
+    missing = os.path.join(folder, "absent.parquet")
+    first = products.input_fingerprint(spark, [os.path.join(folder, "t.parquet"), missing])
+    assert first == products.input_fingerprint(spark, [os.path.join(folder, "t.parquet"), missing])
+    time.sleep(0.01)
+    with open(part, "wb") as fh:
+        fh.write(b"two!")
+    assert first != products.input_fingerprint(spark, [os.path.join(folder, "t.parquet"), missing])
