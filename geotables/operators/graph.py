@@ -1,17 +1,14 @@
-"""Connected components of an undirected edge list.
+"""Connected components of an undirected edge list by alternating star operations.
 
-Min-label propagation with pointer jumping: every vertex starts with its own
-number as label; each round a vertex takes the smallest label among itself and
-its neighbours, then jumps to the label of its label.  The smallest vertex of a
-component never changes label, so at the fixed point every vertex holds the
-smallest vertex number of its component.  Pointer jumping shortens the number
-of rounds on long paths.
+A large star links every larger neighbour of a vertex to the smallest vertex among the
+vertex and its neighbours; a small star does so for the smaller ones.  Alternating the two
+turns each component into a star around its smallest vertex, in a number of rounds that
+grows with the logarithm of the longest path.  The loop ends when a round changes nothing.
 
-Each round is a join plus a grouped minimum (partial, then final), so a hub
-vertex with a large share of the edges is pre-combined inside tasks; the joins
-on the hub key are split by adaptive skew handling.  Labels are checkpointed
-every round, which cuts the lineage and lets a lost executor recompute only the
-current round.  The loop on the driver runs over rounds, never over data.
+The minimum per vertex is a partial, then final aggregate.  It also counts the vertex's
+edges, so the join back spreads the edges of hubs over all tasks.  Each step is
+checkpointed, which cuts the lineage.  The loop on the driver runs over rounds, never
+over data.
 """
 
 from __future__ import annotations
@@ -19,61 +16,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geotables.operators.skew import attach_classes
 from geotables.session import reliable_checkpoint
 
 
-def undirected_edges(edges: DataFrame, src: str, dst: str) -> tuple[DataFrame, DataFrame]:
-    """(vertices, symmetric edges) from a directed edge list; self-loops and null ends add no edge."""
-    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    vertices = (
-        ends.select(F.explode(F.array("a", "b")).alias("v"))
-        .where(F.col("v").isNotNull())
-        .distinct()
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"), F.count(F.lit(1)).alias("n"))
+    linked = attach_classes(both.where("b > a"), reliable_checkpoint(least), ["a"], "n")
+    return linked.select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """``edges`` lead from larger to smaller vertices."""
+    least = reliable_checkpoint(edges.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n")))
+    linked = attach_classes(edges, least, ["a"], "n").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return linked.where("a <> b").unionByName(least.select("a", F.col("m").alias("b"))).distinct()
+
+
+def star_forest(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """``(a, b)`` for every vertex but the smallest of its component; ``b`` is that smallest vertex."""
+    proper = edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b")).where(
+        F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col(src) != F.col(dst))
     )
-    proper = ends.where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-    sym = proper.unionByName(proper.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    return vertices, sym
+    state = F.struct(F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64("a", "b")), F.lit(0))).alias("s")
+    forest, before = reliable_checkpoint(proper.distinct()), None
+    while (now := forest.agg(state).first()["s"]) != before:
+        before = now
+        forest = reliable_checkpoint(_small_star(reliable_checkpoint(_large_star(forest))))
+    return forest
 
 
-def connected_components(
-    edges: DataFrame,
-    src: str = "source_id",
-    dst: str = "target_id",
-    max_rounds: int = 200,
-) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "source_id", dst: str = "target_id") -> DataFrame:
     """``(entity_id, component_id)`` for every vertex; component_id is the smallest vertex number reachable."""
-    vertices, sym = undirected_edges(edges, src, dst)
-    sym = reliable_checkpoint(sym)
-    labels = reliable_checkpoint(vertices.select(F.col("v"), F.col("v").alias("c")))
-    for _ in range(max_rounds):
-        # Smallest label among the neighbours of each vertex.
-        neighbour_min = (
-            sym.join(labels.withColumnRenamed("v", "b"), "b")
-            .groupBy("a")
-            .agg(F.min("c").alias("nc"))
-            .withColumnRenamed("a", "v")
-        )
-        stepped = labels.join(neighbour_min, "v", "left").select(
-            "v", F.least(F.col("c"), F.coalesce(F.col("nc"), F.col("c"))).alias("c")
-        )
-        # Pointer jumping: take the label of the label.
-        jumped = reliable_checkpoint(
-            stepped.alias("s")
-            .join(stepped.alias("t"), F.col("s.c") == F.col("t.v"), "left")
-            .select(F.col("s.v").alias("v"), F.least(F.col("s.c"), F.coalesce(F.col("t.c"), F.col("s.c"))).alias("c"))
-        )
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "v")
-            .where(F.col("n.c") != F.col("o.c"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("v").alias("entity_id"), F.col("c").alias("component_id"))
+    vertices = edges.select(F.explode(F.array(src, dst)).alias("a")).where("a is not null").distinct()
+    return vertices.join(star_forest(edges, src, dst), "a", "left").select(
+        F.col("a").alias("entity_id"), F.coalesce("b", "a").alias("component_id")
+    )
 
 
 # Reference SQL: every vertex's label is the smallest vertex that reaches it
