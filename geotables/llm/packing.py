@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from geotables.llm.tokens import load_encoding
 from geotables.operators.positions import with_positions
+from geotables.session import reliable_checkpoint
 
 END_TOKEN = 2
 PIECES = "piece int, start long, length long, ids_crc32 long"
@@ -134,7 +135,8 @@ def _places(plan: list[Pattern], histogram: dict[int, int]) -> np.ndarray:
 
 def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """``pieces`` (with ``doc_id``, ``piece``, ``length``) with ``sequence_id`` and ``offset``."""
-    numbered = with_positions(pieces, ["length", "doc_id", "piece"], "_number")
+    # Numbering reads its input twice, to find ranges and to sort; texts are encoded once.
+    numbered = with_positions(reliable_checkpoint(pieces), ["length", "doc_id", "piece"], "_number")
     histogram = {r["length"]: r["count"] for r in numbered.groupBy("length").count().collect()}
     places = _places(plan_sequences(histogram, capacity), histogram)
 
