@@ -7,7 +7,7 @@ neighbour and the swallowed right one) and the nodes above them: a logarithmic u
 which keeps very long pieces affordable.
 
 Pieces of one tree size are merged side by side as rows of one array.  Texts repeat
-their words, so each worker remembers the ids of recent ones, up to a fixed number.  A
+their words, so each worker remembers the ids of recent ones, in two generations of fixed size.  A
 word is what follows a space up to the next one: the split pattern always starts a
 piece at a space before a character that is not white space.
 
@@ -29,11 +29,16 @@ from pyspark.sql import functions as F
 from geotables.llm.tokens import SPLIT_PATTERN, load_ranks
 
 WHITE_SPACE_IN_A_ROW = regex.compile(r" \s")
+SLOT_BITS = 19
 NO_PAIR = np.iinfo(np.int64).max
-REMEMBERED = 500_000  # words whose ids a worker keeps
+REMEMBERED = 250_000  # words in each of the two generations that a worker keeps
 SIDE_BY_SIDE = 1 << 16  # leaves in one array at most, unless a single piece has more
 
 
+def _slot(pair: np.ndarray) -> np.ndarray:
+    return (pair.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
 class BytePairs:
     """Encoder and decoder for a table of token bytes and ranks."""
 
@@ -44,7 +49,7 @@ class BytePairs:
         self.tokens: list[bytes | None] = [None] * self.base
         for token, rank in ranks.items():
             self.tokens[rank] = token
-        self.first = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.first = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.ids = list(range(self.base))  # one object for each id, shared by all remembered words
         # Every way to cut a token into two tokens is a pair that may merge into it.
         pairs = {
@@ -53,26 +58,40 @@ class BytePairs:
             for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks
         }
-        self.pairs = np.array(sorted(pairs), np.int64)
-        self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
+        # A hash table with one pair per slot; pairs that find theirs taken stand in a sorted list.
+        pair, merged = np.array(sorted(pairs.items()), np.int64).reshape(-1, 2).T
+        slot = _slot(pair)
+        first = np.unique(slot, return_index=True)[1]
+        self.pairs, self.merged = np.full(1 << SLOT_BITS, -1, np.int64), np.zeros(1 << SLOT_BITS, np.int64)
+        self.pairs[slot[first]], self.merged[slot[first]] = pair[first], merged[first]
+        self.crowd = np.append(np.delete(pair, first), NO_PAIR)
+        self.crowd_merged = np.append(np.delete(merged, first), -1)
+        self.crowded = np.zeros(1 << SLOT_BITS, bool)
+        self.crowded[np.delete(slot, first)] = True
         self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def _pair_keys(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
         """Rank and position of each pair as one number; NO_PAIR where the two do not merge."""
-        pair = left * self.base + right
-        i = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where(self.pairs[i] == pair, self.merged[i] * width + at, NO_PAIR)
+        pair = left.astype(np.int64) * self.base + right
+        slot = _slot(pair)
+        merged = np.where(self.pairs[slot] == pair, self.merged[slot], -1)
+        rest = (merged < 0) & self.crowded[slot]
+        other = pair[rest]
+        i = np.minimum(np.searchsorted(self.crowd, other), len(self.crowd) - 1)
+        merged[rest] = np.where(self.crowd[i] == other, self.crowd_merged[i], -1)
+        return np.where(merged >= 0, merged * width + at, NO_PAIR)
 
     def merge(self, pieces: list[bytes], width: int) -> list[tuple[int, ...]]:
         """Token ids of non-empty pieces of at most ``width`` bytes, a power of two."""
         rows, columns = np.arange(len(pieces)), np.arange(width)
         size = np.fromiter(map(len, pieces), np.int64, len(pieces))
         data = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8)
-        token = np.zeros((len(pieces), width + 1), np.int64)  # the last column is past every end
+        token = np.zeros((len(pieces), width + 1), np.int32)  # the last column is past every end
         token[:, :width] = self.first[data].reshape(-1, width)
-        after = np.minimum(np.arange(1, width + 2), width) * np.ones((len(pieces), 1), np.int64)
+        after = np.tile(np.minimum(np.arange(1, width + 2, dtype=np.int32), width), (len(pieces), 1))
         after[rows, size - 1] = width
-        before = np.maximum(np.arange(-1, width), 0) * np.ones((len(pieces), 1), np.int64)
+        before = np.tile(np.maximum(np.arange(-1, width, dtype=np.int32), 0), (len(pieces), 1))
         live = columns < size[:, None]
 
         tree = np.full((len(pieces), 2 * width), NO_PAIR, np.int64)
@@ -139,10 +158,13 @@ class BytePairs:
 
     def _encode_some(self, texts: list[str]) -> Iterable[list[int]]:
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         words = [_words(t) for t in texts]
         found = [list(map(self.known.get, w[1:])) for w in words]
         new = {w for ws, ids in zip(words, found) if None in ids for w, i in zip(ws[1:], ids) if i is None}
+        again = {w: self.older[w] for w in new if w in self.older}
+        new = new.difference(again)
+        self.known.update(again)
         self.known.update(zip(new, self.encode_spans([" " + w for w in new])))
         for first, ws, ids in zip(self.encode_spans([w[0] for w in words]), words, found):
             if None in ids:

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotables.llm.shingles import shingle_sets
@@ -194,9 +194,9 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     groups = groups.select(F.col("a").alias("name"), F.col("b").alias("group")).unionByName(groups.select("b", "b").distinct().toDF("name", "group"))
     members = named.groupBy("name").agg(F.min("doc").alias("doc"), F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n"))
     members = reliable_checkpoint(members.where("name is not null"))
-    size = Window.partitionBy("group")
-    blocks = F.ceil(F.count(F.lit(1)).over(size) / BLOCK).cast("int")
-    placed = groups.join(members, "name").select("name", "group", "doc", blocks.alias("blocks"))
+    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("sets"))
+    sizes = reliable_checkpoint(sizes.withColumn("blocks", F.ceil(F.col("sets") / BLOCK).cast("int")))
+    placed = attach_classes(groups, sizes, ["group"], "sets").join(members, "name").select("name", "group", "doc", "blocks")
     texts = docs.select("doc", "text").join(placed, "doc").dropDuplicates(["name"])
     sets = reliable_checkpoint(
         texts.select(
