@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotables.operators.positions import with_positions
-from geotables.operators.relational import BROADCAST_MAX_ROWS, join_bounded
+from geotables.operators.relational import join_bounded
 from geotables.session import reliable_checkpoint
 from geotables.plans.sql import CURRENT_FILES_SQL, ROSTER_IDS_SQL, USABLE_FILES_SQL
 from geotables.tables import CELL_COLUMNS, EXPECTED_DAILY_HEADER
@@ -94,60 +94,48 @@ def align_to_roster(usable: DataFrame, rows: DataFrame, ids: DataFrame, block: i
     null line_no and null cells when the file has none.  Lines whose id is not a
     roster id are dropped.
 
-    The result holds at least one row per (file, id), so its size is the grid
-    of usable files by roster IDs, and the grid is never shuffled.  Roster IDs
-    get a dense index and are grouped into blocks of ``block`` IDs.  The usable
-    files are spread over tasks by file_id and each explodes into one row per
-    block; that row is joined to the block's ID list and to the file's set of
-    IDs present in the block (both at most ``block`` long), and the pad IDs are
-    the block's IDs minus the present ones, exploded last.  Both joins are
-    broadcast after their sizes are checked, so the pad rows come out in the
-    task of their file.  Matched lines are rebalanced on file_id, so the
-    result is clustered by file for a partitioned write; a very large file's
-    lines are split over several tasks.  Beyond the broadcast bounds the joins
-    shuffle (file, block) rows, never the grid, and the pads are rebalanced.
+    The result holds at least one row per (file, id), so its size is the grid of usable
+    files by roster IDs.  The grid is never shuffled: roster IDs are grouped into blocks of
+    ``block`` IDs, and each (file, block) row is joined to the set of IDs that the file has
+    in the block, then dealt out, then exploded into the missing IDs in the task that
+    writes them.  A task makes about ``PAD_ROWS_PER_TASK`` rows: several small files, or a
+    part of one if the roster is large.
     """
-    spark = usable.sparkSession
     files = usable.select("file_id", "path")
     matched = rows.join(ids, "id").join(files, "file_id")
     matched = matched.select("file_id", "path", "id", "line_no", *[c for c in CELL_COLUMNS if c != "id"])
-    matched = matched.hint("rebalance", "file_id")
 
-    indexed_ids = with_positions(ids, ["id"], name="_id_index").withColumn(
-        "_block", F.floor(F.col("_id_index") / F.lit(block)).cast("long")
+    indexed_ids = reliable_checkpoint(
+        with_positions(ids, ["id"], name="_id_index").select(
+            "id", F.floor(F.col("_id_index") / F.lit(block)).cast("long").alias("_block")
+        )
     )
     n_ids = indexed_ids.count()
     n_files = files.count()
     if n_ids == 0 or n_files == 0:
         return matched
-    n_blocks = -(-n_ids // block)
-    blocks = indexed_ids.groupBy("_block").agg(F.array_sort(F.collect_list("id")).alias("_ids"))
-    present = reliable_checkpoint(
-        matched.select("file_id", "id")
-        .join(indexed_ids.select("id", "_block"), "id")
+    blocks = indexed_ids.groupBy("_block").agg(F.collect_list("id").alias("_ids"))
+    present = (
+        rows.select("file_id", "id").distinct()
+        .join(indexed_ids, "id")
         .groupBy("file_id", "_block")
         .agg(F.collect_set("id").alias("_present"))
     )
-    n_present = present.count()
-
-    tasks = max(int(spark.sparkContext.defaultParallelism), -(-n_files * n_ids // PAD_ROWS_PER_TASK))
-    tasks = max(1, min(tasks, n_files))
-    file_blocks = files.repartition(tasks, "file_id").select(
-        "file_id", "path", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))).alias("_block")
-    )
-    with_ids = join_bounded(file_blocks, blocks, ["_block"], small_rows=n_ids)
-    with_present = join_bounded(with_ids, present, ["file_id", "_block"], how="left", small_rows=n_present)
+    last = F.lit((n_ids - 1) // block).cast("long")
+    file_blocks = files.select("file_id", "path", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("_block"))
+    tasks = max(int(usable.sparkSession.sparkContext.defaultParallelism), -(-n_files * n_ids // PAD_ROWS_PER_TASK))
+    part = F.floor(F.col("_block") / max(1, PAD_ROWS_PER_TASK // block))
+    with_present = file_blocks.join(present, ["file_id", "_block"], "left").repartition(tasks, "file_id", part)
+    with_ids = join_bounded(with_present, blocks, ["_block"], small_rows=n_ids)
     missing = F.array_except(F.col("_ids"), F.coalesce(F.col("_present"), F.array().cast("array<string>")))
-    pads = with_present.select("file_id", "path", F.explode(missing).alias("id")).select(
+    pads = with_ids.select("file_id", "path", F.explode(missing).alias("id")).select(
         "file_id",
         "path",
         "id",
         F.lit(None).cast("long").alias("line_no"),
         *[F.lit(None).cast("string").alias(c) for c in CELL_COLUMNS if c != "id"],
     )
-    if n_ids > BROADCAST_MAX_ROWS or n_present > BROADCAST_MAX_ROWS:
-        pads = pads.hint("rebalance", "file_id")
-    return matched.unionByName(pads)
+    return matched.hint("rebalance", "file_id").unionByName(pads)
 
 
 def file_coverage(usable: DataFrame, rows: DataFrame, ids: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from geotables.session import reliable_checkpoint
 
 
+BROADCAST_CATEGORIES = 100_000
+
+
 def _order_exprs(order_by: Sequence[str | Column]) -> list[Column]:
     out = []
     for c in order_by:
@@ -93,9 +96,10 @@ def attach_categories(
 ) -> DataFrame:
     """Attach per-category columns to every row, matching null to null.
 
-    The category table is small in practice; the join is left to adaptive
-    execution, which broadcasts it when its measured size allows and otherwise
-    splits skewed partitions of the large side.
+    The category table is broadcast if it has few rows; an estimate of its size would
+    follow the table it was taken from.  Beyond that the join shuffles.
     """
     cats = categories.select(F.col(category).alias("_cat_key"), *[F.col(c) for c in columns])
+    if cats.count() <= BROADCAST_CATEGORIES:
+        cats = F.broadcast(cats)
     return df.join(cats, df[category].eqNullSafe(cats["_cat_key"]), "left").drop("_cat_key")

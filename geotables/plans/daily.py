@@ -54,6 +54,11 @@ def write_aligned(spark: SparkSession, aligned: DataFrame, out: str, run_id: str
     )
 
 
+ALIGNED_SCHEMA = (
+    "path string, id string, line_no long, date string, value1 string, value2 string, lat string, long string, file_id string"
+)
+
+
 def write_by_file(aligned: DataFrame, path: str) -> None:
     """Write aligned rows partitioned by file_id.
 
@@ -67,7 +72,7 @@ def write_by_file(aligned: DataFrame, path: str) -> None:
 
 def read_aligned(spark: SparkSession, out: str) -> DataFrame:
     path = products.require_version(spark, out, ALIGNED_DAILY)
-    df = spark.read.option("basePath", path).parquet(join_path(path, "file_id=*"))
+    df = spark.read.schema(ALIGNED_SCHEMA).parquet(path)
     return df.select(
         F.col("file_id").cast("long").alias("file_id"),
         "path", "id", "line_no", "date", "value1", "value2", "lat", "long",

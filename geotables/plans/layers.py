@@ -97,17 +97,21 @@ def with_feature_ids(df: DataFrame, order_by: str = "edge_no", name: str = "feat
     return with_positions(df, [order_by], name="_fid").withColumn(name, F.col("_fid").cast("string")).drop("_fid")
 
 
-def relation_layers(
+LINE_COLUMNS = ("edge_no", "type", "relation", "source_lat", "source_long", "target_lat", "target_long")
+NODE_COLUMNS = ("edge_no", "source_id", "target_type", "source_lat", "source_long")
+
+
+def styled_lines(
     relations: DataFrame,
     positioned: DataFrame | None = None,
     categories: DataFrame | None = None,
 ) -> DataFrame:
-    """Every relation as a styled line in the layer of its type.
+    """:func:`relation_layers` with each line's ``relation``.
 
     ``positioned`` (relations with ``feature_id``) and ``categories`` may be
     passed when the caller builds several layers from the same ranking.
     """
-    positioned = positioned if positioned is not None else with_feature_ids(relations)
+    positioned = positioned if positioned is not None else with_feature_ids(relations.select(*LINE_COLUMNS))
     styled = with_weight(with_palette(positioned, categories), range_of=relations)
     x0, y0, x1, y1 = line_xy("source_long", "source_lat", "target_long", "target_lat")
     return styled.select(
@@ -121,13 +125,19 @@ def relation_layers(
         y0.alias("y0"),
         x1.alias("x1"),
         y1.alias("y1"),
+        "relation",
     )
 
 
+def relation_layers(relations: DataFrame) -> DataFrame:
+    """Every relation as a styled line in the layer of its type."""
+    return styled_lines(relations).drop("relation")
+
+
 def source_node_layer(relations: DataFrame, positioned: DataFrame | None = None) -> DataFrame:
     """The ``loc`` layer: one point per relation at its source, repeats kept."""
     x, y = point_xy("source_long", "source_lat")
-    positioned = positioned if positioned is not None else with_feature_ids(relations)
+    positioned = positioned if positioned is not None else with_feature_ids(relations.select(*NODE_COLUMNS))
     return positioned.select(
         "edge_no", "feature_id", "source_id", "target_type", "source_lat", "source_long",
         x.alias("x"), y.alias("y"),
@@ -216,9 +226,9 @@ def lookup_colors(relations: DataFrame, type_styles: DataFrame) -> DataFrame:
 
 def fixed_styles(relations: DataFrame, type_styles: DataFrame, divisor: float = 10.0) -> DataFrame:
     """The alternative styling: fixed colour per type and width ``relation / divisor``."""
-    colored = lookup_colors(relations.select("edge_no", "type", "relation"), type_styles)
-    widths = relations.select("edge_no", divided_weight("relation", divisor).alias("weight"))
-    return colored.join(widths, "edge_no").select("edge_no", "color", "weight")
+    styles = type_styles.select(F.col("type").alias("_t"), "color")
+    weighted = relations.select("edge_no", "type", divided_weight("relation", divisor).alias("weight"))
+    return weighted.join(styles, F.col("type") == F.col("_t"), "left").select("edge_no", "color", "weight")
 
 
 def type_strength_summary(relations: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from geotables.plans import batch, exports, layers, summary
 from geotables.plans import daily as daily_products
 from geotables.plans import late as daily_late
 from geotables.plans import reports
-from geotables.session import scratch_folder
+from geotables.session import join_path, scratch_folder
 from geotables.sinks.products import new_run_id
 
 
@@ -302,8 +302,12 @@ def approx_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def roster_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Roster rows with blank, repeated or unmatched IDs, one row per issue."""
-    return validation.roster_issues(T.roster(spark, root), T.attributes(spark, root), T.measurements(spark, root))
+    """Roster rows with blank, repeated or unmatched IDs, one row per issue; the report is written and read back."""
+    report = join_path(scratch_folder(spark, "roster_validation"), "roster_report")
+    validation.roster_issues(
+        T.roster(spark, root), T.attributes(spark, root), T.measurements(spark, root)
+    ).write.parquet(report)
+    return spark.read.parquet(report)
 
 
 def attribute_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -312,8 +316,13 @@ def attribute_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def measurement_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Measurement lines with a null or unknown ID, a bad date or non-numeric values, one row per issue."""
-    return validation.measurement_issues(T.roster(spark, root), T.measurements(spark, root))
+    """Measurement lines with a null or unknown ID, a bad date or non-numeric values, one row per issue.
+
+    The whole lines are written to a quarantine folder; the issues are those of the written lines.
+    """
+    quarantine = join_path(scratch_folder(spark, "measurement_validation"), "quarantined_lines")
+    validation.quarantined_lines(T.roster(spark, root), T.measurements(spark, root)).write.parquet(quarantine)
+    return spark.read.parquet(quarantine).select("line_no", F.explode("issues").alias("issue"))
 
 
 def relation_validation(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -77,12 +78,35 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
+        if not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="geotables-checkpoint-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers of the session's executors, once per application."""
+    sc = spark.sparkContext
+    name = f"geotables-{sc.applicationId}.zip"
+    if name in _SHIPPED:
+        return
+    here = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="geotables-code-"), name)
+    with zipfile.ZipFile(archive, "w") as package:
+        for folder, _, files in os.walk(here):
+            for file in files:
+                if file.endswith(".py"):
+                    path = os.path.join(folder, file)
+                    package.write(path, os.path.relpath(path, os.path.dirname(here)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(name)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run of one job."""
     root = checkpoint_root(spark)

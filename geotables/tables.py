@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geotables.session import join_path
+from geotables.session import join_path, ship_package
 
 # The inputs of the summary and layer jobs.
 ROSTER = "roster"
@@ -33,7 +33,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One input table from ``root``."""
+    """One input table from ``root``.  Jobs start here, so Python workers get this package first."""
+    ship_package(spark)
     return spark.read.parquet(table_path(root, name))
 
 

@@ -235,3 +235,34 @@ def test_input_fingerprint_follows_file_changes(spark, workdir):
     with open(part, "wb") as fh:
         fh.write(b"two!")
     assert first != products.input_fingerprint(spark, [os.path.join(folder, "t.parquet"), missing])
+
+
+def _write(folder: str, name: str, text: str) -> str:
+    path = os.path.join(folder, name)
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+    return path
+
+
+def test_inference_knows_integers_numbers_and_text_only(spark, workdir):
+    path = _write(workdir, "kinds.csv", "day,flag,big,odd,n,x\n2024-01-05,true,12345678901234567890,1d,3,1e3\n2024-01-06,false,1,2,,2\n")
+    df = read_typed_csv(spark, path)
+    assert dict(df.dtypes) == {"day": "string", "flag": "string", "big": "double", "odd": "string", "n": "bigint", "x": "double"}
+
+
+def test_quoted_line_breaks_survive_text_and_file_set_reads(spark, workdir):
+    _write(workdir, "2024-01-01_sample.csv", 'A,B\n"one\ntwo",x\n3,y\n')
+    assert {r["A"] for r in read_text_csv(spark, workdir).collect()} == {"one\ntwo", "3"}
+    lines, _ = read_file_set(spark, workdir, "*_sample.csv", ["A", "B"])
+    assert sorted((r["line_no"], r["a"]) for r in lines.collect()) == [(2, "one\ntwo"), (3, "3")]
+
+
+def test_file_set_rejects_a_longer_header_and_fails_on_extra_fields(spark, workdir):
+    _write(workdir, "1_sample.csv", "A,B,EXTRA\n1,2,3\n")
+    _write(workdir, "2_sample.csv", "A,B\n1,2\n")
+    lines, files = read_file_set(spark, workdir, "*_sample.csv", ["A", "B"])
+    assert {r["path"]: r["status"] for r in files.collect()} == {"1_sample.csv": "rejected", "2_sample.csv": "read"}
+    assert lines.count() == 1
+    _write(workdir, "3_sample.csv", "A,B\n1,2,3\n")
+    with pytest.raises(Exception, match="more fields than the header"):
+        read_file_set(spark, workdir, "*_sample.csv", ["A", "B"])[0].collect()

@@ -179,9 +179,9 @@ def test_salted_join_equals_the_plain_join_with_a_hot_key(spark):
     small = [("7", "a"), ("7", "b"), ("8", "c"), ("9", "d"), (None, "e"), ("3", "f")]
     L = spark.createDataFrame(large, "n long, k string, v string")
     R = spark.createDataFrame(small, "k string, w string")
-    assert {r["k"] for r in hot_keys(L, ["k"]).collect()} == {"7", "8"}
+    assert {r["k"] for r in hot_keys(L, ["k"], 16).collect()} == {"7", "8"}
     for how in ("left", "inner"):
-        got = sorted(map(tuple, salted_join(L, R, ["k"], how, buckets=7).select("n", "k", "v", "w").collect()), key=repr)
+        got = sorted(map(tuple, salted_join(L, R, ["k"], how, parts=7).select("n", "k", "v", "w").collect()), key=repr)
         exp = sorted(map(tuple, L.join(R, ["k"], how).select("n", "k", "v", "w").collect()), key=repr)
         assert got == exp
 
