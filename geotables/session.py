@@ -13,7 +13,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  AQE re-plans joins from measured sizes (a
 # size-checked broadcast) and splits skewed join partitions, which covers the
@@ -133,11 +133,16 @@ def local_path(path: str) -> str | None:
     return os.path.abspath(path)
 
 
-def reliable_checkpoint(df):
-    """Checkpoint ``df`` eagerly into the shared checkpoint folder, cutting its lineage.
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the shared checkpoint folder and read it back, which cuts its lineage.
 
-    The folder comes from the session (``spark.checkpoint.dir``); one is chosen
-    only when the session names none.
+    A stored table has its real size.  A plain checkpoint keeps the estimate of its plan,
+    and estimates of joins multiply: after some rounds of a loop they alone take minutes.
+    The table is deleted when the application ends.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_folder(spark, "stored")
+    df.write.parquet(path)
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(table)
+    return spark.read.schema(df.schema).parquet(path)
