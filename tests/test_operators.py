@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from geotables import tables as T
 from geotables.operators import files as daily
+from geotables.operators import graph
 from geotables.operators.graph import connected_components
 from geotables.operators.positions import categories_first_seen, with_positions
 from geotables.operators.relational import enrich, left_join_mapped_keys, one_per_key
@@ -118,7 +119,9 @@ def test_alignment_equals_a_loop_over_files(spark, block):
     assert got == sorted(expected)
 
 
-def test_components_equal_union_find(spark):
+@pytest.mark.parametrize("edges_at_once", [250_000, 10])  # settled in one task, and by star operations
+def test_components_equal_union_find(spark, monkeypatch, edges_at_once):
+    monkeypatch.setattr(graph, "EDGES_AT_ONCE", edges_at_once)
     rng = random.Random(3)
     edges = [(rng.randrange(60), rng.randrange(60)) for _ in range(45)]
     edges += [(100 + i, 101 + i) for i in range(30)]  # a long path
