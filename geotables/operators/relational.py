@@ -33,6 +33,19 @@ def cast_measures(df: DataFrame, measures: Sequence[str], flag_column: str | Non
     return out.withColumns({c: parse_number(c) for c in measures})
 
 
+def cast_strictly(df: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Text measures as doubles; reading a cell with text that is not a number raises an error.
+
+    Null and empty cells become null.
+    """
+
+    def number(c: str) -> Column:
+        message = F.concat(F.lit(f"not a number in {c}: "), F.col(c))
+        return F.when(is_bad_cell(c), F.raise_error(message).cast("double")).otherwise(parse_number(c))
+
+    return df.withColumns({c: number(c) for c in measures})
+
+
 def one_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
     """One whole row per key.
 
@@ -90,6 +103,13 @@ def enrich(
     return left.join(renamed, keys, how)
 
 
+def enrich_with_all(left: DataFrame, rights: Sequence[DataFrame], on: Sequence[str], suffix: str = "_right") -> DataFrame:
+    """Left-join several tables on the same keys, one after the other, as ``enrich`` does for one."""
+    for right in rights:
+        left = enrich(left, right, on, suffix)
+    return left
+
+
 def left_join_mapped_keys(
     left: DataFrame,
     right: DataFrame,

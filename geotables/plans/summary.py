@@ -163,3 +163,9 @@ FROM relations r LEFT JOIN attributes a ON CAST(r.source_id AS VARCHAR) = a.id
 WITH_LITERAL_SQL = """
 SELECT line_no, date, id, value1, value2, lat, long, 'ああああ' AS "テスト" FROM measurements
 """
+
+ENRICH_SEVERAL_TABLES_SQL = f"""
+SELECT m.line_no, m.date, m.id, m.value1, m.value2, m.lat, m.long, a.lat AS lat_right, a.long AS long_right,
+  v.value1 AS value1_right, v.value2 AS value2_right
+FROM measurements m LEFT JOIN ({ONE_ATTRIBUTE_ROW_SQL}) a ON m.id = a.id LEFT JOIN ({MEANS_SQL}) v ON m.id = v.id
+"""

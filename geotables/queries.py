@@ -19,12 +19,13 @@ from geotables.operators.graph import connected_components
 from geotables.operators.relational import (
     distinct_keys as _distinct_keys,
     enrich,
+    enrich_with_all,
     head_rows as _head_rows,
     left_join_mapped_keys as _left_join_mapped_keys,
     with_literal as _with_literal,
 )
 from geotables.operators.sketches import approx_distinct_per_group, approx_quantiles_per_group
-from geotables.plans import batch, exports, layers, summary
+from geotables.plans import batch, comparisons, exports, layers, summary
 from geotables.plans import daily as daily_products
 from geotables.plans import late as daily_late
 from geotables.plans import reports
@@ -109,6 +110,15 @@ def left_enrich(spark: SparkSession, root: str) -> DataFrame:
     return enrich(left, right, ["id"]).select("line_no", "id", "lat", "long", "lat_right", "long_right")
 
 
+def enrich_several_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Measurement lines beside their entity's attribute row and the means of its values."""
+    lines = T.measurements(spark, root).select("line_no", *T.CELL_COLUMNS)
+    rights = [summary.attribute_per_id(T.attributes(spark, root)), summary.means_per_id(lines)]
+    return enrich_with_all(lines, rights, ["id"]).select(
+        "line_no", *T.CELL_COLUMNS, "lat_right", "long_right", "value1_right", "value2_right"
+    )
+
+
 def left_join_mapped_keys(spark: SparkSession, root: str) -> DataFrame:
     """Relations left-joined to attributes by source_id written as text."""
     rel = T.relations(spark, root).select("edge_no", "source_id")
@@ -424,3 +434,23 @@ def relation_hubs(spark: SparkSession, root: str) -> DataFrame:
 def entity_daily_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per roster ID and day: usable current daily files and lines that carry it."""
     return reports.entity_daily_coverage(T.roster(spark, root), T.daily_files(spark, root), T.daily_rows(spark, root))
+
+
+def strict_daily_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values of the usable daily files as doubles, without files that hold other text; a report names those."""
+    files, rows = T.daily_files(spark, root), T.daily_rows(spark, root)
+    report = join_path(scratch_folder(spark, "strict_daily_values"), "rejected_files")
+    comparisons.rejected_files(files, rows).write.parquet(report)
+    return comparisons.strict_daily_values(files, rows, spark.read.parquet(report))
+
+
+def redelivery_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that each re-delivered daily file added or removed against the version before."""
+    return comparisons.redelivery_changes(T.daily_files(spark, root), T.daily_rows(spark, root))
+
+
+def measurement_daily_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per entity and day: whether the measurements and the daily files tell the same."""
+    return comparisons.measurement_daily_reconciliation(
+        T.measurements(spark, root), T.daily_files(spark, root), T.daily_rows(spark, root)
+    )

@@ -14,7 +14,7 @@ from geotables.operators import files as daily
 from geotables.operators import graph
 from geotables.operators.graph import connected_components
 from geotables.operators.positions import categories_first_seen, with_positions
-from geotables.operators.relational import enrich, left_join_mapped_keys, one_per_key
+from geotables.operators.relational import cast_strictly, enrich, left_join_mapped_keys, one_per_key
 from geotables.operators.sketches import approx_distinct_per_group, approx_quantiles_per_group
 
 
@@ -202,3 +202,10 @@ def test_duplicate_content_ignores_line_numbering_gaps(spark):
     prints = {r["file_id"]: (r["n_lines"], r["fp1"], r["fp2"]) for r in daily.content_fingerprints(df).collect()}
     assert prints[1] == prints[2]
     assert prints[1] != prints[3]
+
+
+def test_strict_cast_raises_on_other_text(spark):
+    good = spark.createDataFrame([(" 1.5 ",), ("2e3",), ("",), (None,)], "v string")
+    assert [r["v"] for r in cast_strictly(good, ["v"]).collect()] == [1.5, 2000.0, None, None]
+    with pytest.raises(Exception, match="not a number in v: 12,5"):
+        cast_strictly(good.unionByName(spark.createDataFrame([("12,5",)], "v string")), ["v"]).collect()
