@@ -1,6 +1,6 @@
 """Compare a Spark result with reference SQL run by DuckDB over the same Parquet tables.
 
-Rows are compared as multisets.  Doubles are compared after rounding to a
+Rows are compared as multisets, whole numbers apart from floating-point ones.  Doubles are compared after rounding to a
 relative precision, because the engines may sum in different orders.
 """
 
@@ -48,8 +48,6 @@ def _norm(v):
         return float(f"{v:.10g}")
     if isinstance(v, decimal.Decimal):
         return _norm(float(v))
-    if isinstance(v, int):
-        return float(v)
     if isinstance(v, (dt.date, dt.datetime)):
         return v.isoformat()
     if hasattr(v, "asDict"):
@@ -64,7 +62,7 @@ def _norm(v):
 def _norm_json(v):
     if v is None:
         return None
-    return _norm(json.loads(v))
+    return _norm(json.loads(v, parse_int=float))
 
 
 def normalise(rows, json_columns=(), columns=None):
@@ -89,6 +87,8 @@ def compare(df, root: str, sql: str, json_columns=()):
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
     a = normalise(s_rows, json_columns, s_cols)
     b = normalise(d_rows, json_columns, d_cols)
+    # As text, whole numbers and floating-point numbers differ, so a wrong column type fails.
+    a, b = [repr(x) for x in a], [repr(x) for x in b]
     if a != b:
         sa, sb = set(a), set(b)
         only_s = [x for x in a if x not in sb][:5]
