@@ -121,7 +121,8 @@ def left_join_mapped_keys(
 
     Each right key is compared with the left key written as text, so a number
     key matches its decimal spelling only.  The left key names survive and the
-    right key columns are not returned.
+    right key columns are not returned.  Keys that hold a large share of the left
+    rows are spread over several tasks.
     """
     if len(left_on) != len(right_on):
         raise ValueError("left_on and right_on must have the same length")
@@ -131,7 +132,7 @@ def left_join_mapped_keys(
         *[F.col(rk).cast("string").alias(a) for a, rk in zip(aliases, right_on)],
         *[F.col(c) for c in right_columns],
     )
-    return keyed_left.join(keyed_right, aliases, "left").drop(*aliases)
+    return salted_join(keyed_left, keyed_right, aliases, "left").drop(*aliases)
 
 
 def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
