@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotables.llm.byte_pairs import decode_tokens, encode_text
 from geotables.llm.exact_dedup import mark_copies
 from geotables.llm.language import identify_language, learn_languages
+from geotables.llm.lexical_search import rank_documents
 from geotables.llm.line_dedup import drop_repeated_runs
 from geotables.llm.near_duplicates import near_duplicate_groups
 from geotables.llm.packing import pack_pieces, token_pieces
+from geotables.llm.passage_dedup import drop_repeated_passages
 from geotables.llm.secret_scan import find_secrets
 from geotables.llm.token_counts import length_histogram
 from geotables.llm.tokens import vocabulary_path
 from geotables.llm.url_filter import judge_urls
+from geotables.llm.vector_codes import compress_vectors
+from geotables.operators.positions import attach_categories
 from geotables.tables import read_table
 
 BYTE_BPE = "byte_bpe_50k.tiktoken"
@@ -99,3 +105,32 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(decode_tokens("ids", vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Per vector: its code in hex, its error, the error of all vectors with its label, and a digest of the codebooks."""
+    codes, books = compress_vectors(read_table(spark, root, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = codes.select(
+        "kept.vec_id", "kept.label", "error",
+        F.array_join(F.transform("code", lambda i: F.lower(F.lpad(F.hex(i), 2, "0"))), "").alias("code"),
+    )
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return attach_categories(coded, by_label, "label", ["label_error"]).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return rank_documents(documents(spark, root), read_table(spark, root, "benchmark"))
+
+
+def texts_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how many bytes stood in earlier passages of 100 bytes, in how many runs, and a digest of the rest."""
+    left = drop_repeated_passages(documents(spark, root).select("doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return left.select(
+        "row.doc_id", F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
