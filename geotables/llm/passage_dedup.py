@@ -13,12 +13,12 @@ more bytes, and after each round those alone with their rank drop out:
 2. by all bytes of the bundle.  A later copy of a whole bundle is settled: all its bytes
    go.  The first copy goes on if other bundles hold its anchor, which happens where copied
    passages begin and end;
-3. each half of a bundle by the pair of its anchor and the bytes next to it that its
-   suffixes share;
-4. what is left suffix by suffix, by all 100 bytes.
+3. what is left suffix by suffix, by their first 100 bytes.  The bundles of one anchor meet
+   in one task, in the order of their places.  If there are more than ``TOGETHER``, their
+   suffixes are dealt by rank instead.
 
-Each round groups with partial sums, and ranks shared by more than a hundredth of all rows
-are looked up without a shuffle, so frequent passages do not meet in one task.
+Grouping uses partial sums, and ranks shared by more than a hundredth of all rows are
+looked up without a shuffle, so frequent passages do not meet in one task.
 
 Null counts as the empty text.  Rows that repeat an id and its text are one document, and
 rows that repeat an id with other texts are ordered by a hash of the text.
@@ -40,8 +40,8 @@ from geotables.session import reliable_checkpoint, ship_package
 LENGTH = 100
 ANCHOR = 32
 BYTES = 1 << 20  # of text hashed at once
-HALF = (LENGTH - ANCHOR) // 2
-BUNDLE = "id {id}, doc long, start long, n int, at int, anchor long, whole long"
+TOGETHER = 5000  # different bundles of one anchor that one task compares
+BUNDLE = "id {id}, doc long, start long, n int, anchor long, whole long"
 MULTIPLIER = 0x9E3779B97F4A7C15
 _U = np.uint64
 _CODES = np.random.Generator(np.random.PCG64(12)).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -68,8 +68,7 @@ def _anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bundles(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Bundles of suffixes with LENGTH bytes or more: text number, start, number of suffixes, place of the anchor
-    from the start, and hashes of the anchor and of all bytes.  A long text is hashed in pieces."""
+    """Bundles of suffixes with LENGTH bytes or more: text number, start, number of suffixes, and hashes of the anchor and of all bytes.  A long text is hashed in pieces."""
     pieces = [(i, at, t[at : at + BYTES + LENGTH - 1]) for i, t in enumerate(texts) for at in range(0, len(t) - LENGTH + 1, BYTES)]
     done = 0
     while done < len(pieces):
@@ -89,7 +88,7 @@ def bundles(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
         text, at = (np.array(column, np.int64) for column in list(zip(*some))[:2])
         begins = np.concatenate([[0], ends[:-1]]) - at
         yield (
-            text[piece[first]], first - begins[piece[first]], n.astype(np.int32), (anchor[first] - first).astype(np.int32),
+            text[piece[first]], first - begins[piece[first]], n.astype(np.int32),
             hashes[anchor[first]], np.array(whole, np.uint64).view(np.int64),
         )
 
@@ -98,87 +97,76 @@ def _bundle_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, *columns in bundles([t or b"" for t in batch["text"].to_pylist()]):
             keys = [batch[c].take(pa.array(text)) for c in ("id", "doc")]
-            yield pa.record_batch([*keys, *map(pa.array, columns)], ["id", "doc", "start", "n", "at", "anchor", "whole"])
+            yield pa.record_batch([*keys, *map(pa.array, columns)], ["id", "doc", "start", "n", "anchor", "whole"])
 
 
-def _rows(columns: list[str], kinds: list[pa.DataType], rows: list[tuple]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * len(kinds), kinds)], columns)
-
-
-def _halves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each bundle's suffixes cut in two by how far they start before the anchor, with a hash of what each half shares."""
+def _later_suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of bundles ordered by anchor and place: the spans of suffixes whose first LENGTH bytes came before."""
+    last, seen = None, set()
     for batch in batches:
         rows = []
-        for i, (text, start, n, at) in enumerate(zip(*(batch[c].to_pylist() for c in ("text", "start", "n", "at")))):
-            far = min(n, max(0, at - HALF + 1))  # suffixes that start HALF bytes or more before the anchor
-            if far:
-                rows.append((i, start, far, text[: far + LENGTH - 1], xxhash.xxh3_64_intdigest(text[at - HALF : at + ANCHOR]) >> 1))
-            if far < n:
-                near = text[at : at + LENGTH - HALF + 1]
-                rows.append((i, start + far, n - far, text[far:], ~(xxhash.xxh3_64_intdigest(near) >> 1)))
-        made = _rows(["i", "start", "n", "text", "rank"], [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64()], rows)
-        keys = [batch[c].take(made["i"]) for c in ("id", "doc", "anchor")]
-        yield pa.record_batch([*keys, *made.columns[1:]], ["id", "doc", "anchor", *made.schema.names[1:]])
+        for i, (anchor, text, start, n) in enumerate(zip(*(batch[c].to_pylist() for c in ("anchor", "text", "start", "n")))):
+            if anchor != last:
+                last, seen = anchor, set()
+            ranks = [xxhash.xxh3_64_intdigest(text[k : k + LENGTH]) for k in range(n)]
+            again = np.array([rank in seen for rank in ranks])
+            seen.update(ranks)
+            edges = np.flatnonzero(np.diff(again, prepend=False, append=False)).tolist()
+            rows += [(i, start + a, start + b + LENGTH - 1) for a, b in zip(edges[::2], edges[1::2])]
+        which, start, end = (pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 3))
+        yield pa.record_batch([batch["id"].take(which), batch["doc"].take(which), start, end], ["id", "doc", "start", "end"])
 
 
 def _suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The single suffixes of bundles, with a hash of their first LENGTH bytes."""
     for batch in batches:
-        rows = [
-            (i, start + k, xxhash.xxh3_64_intdigest(text[k : k + LENGTH]) - (1 << 63))
-            for i, (text, start, n) in enumerate(zip(*(batch[c].to_pylist() for c in ("text", "start", "n"))))
-            for k in range(n)
-        ]
-        made = _rows(["i", "start", "rank"], [pa.int64()] * 3, rows)
-        keys = [batch[c].take(made["i"]) for c in ("id", "doc", "anchor")]
-        yield pa.record_batch([*keys, *made.columns[1:]], ["id", "doc", "anchor", "start", "rank"])
+        texts, n = batch["text"].to_pylist(), batch["n"].to_numpy()
+        which, k = np.repeat(np.arange(len(n)), n), np.concatenate([np.arange(0), *map(np.arange, n)])
+        ranks = [xxhash.xxh3_64_intdigest(texts[i][a : a + LENGTH]) for i, a in zip(which.tolist(), k.tolist())]
+        keys = [batch[c].take(pa.array(which)) for c in ("id", "doc", "anchor")]
+        new = [pa.array(batch["start"].to_numpy()[which] + k), pa.array(np.array(ranks, np.uint64).view(np.int64))]
+        yield pa.record_batch([*keys, *new], ["id", "doc", "anchor", "start", "rank"])
 
 
-def _texts_of(docs: DataFrame, some: DataFrame) -> DataFrame:
-    """``some`` bundles with their bytes."""
+def _with_bytes(bundles: DataFrame, docs: DataFrame) -> DataFrame:
+    """``bundles`` with their part of the text."""
 
-    @F.arrow_udf("array<binary>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         found = zip(texts.to_pylist(), spans.to_pylist())
         return pa.array([[t[s["start"] : s["start"] + s["n"] + LENGTH - 1] for s in b] for t, b in found], pa.list_(pa.binary()))
 
-    by_document = some.groupBy("id", "doc").agg(F.collect_list(F.struct("start", "n", "at", "anchor")).alias("b"))
-    joined = _with_text(by_document, docs).select("id", "doc", "b", cut("text", "b").alias("t"))
-    return joined.select("id", "doc", F.explode(F.arrays_zip("b", "t")).alias("s")).select("id", "doc", "s.b.*", F.col("s.t").alias("text"))
-
-
-def _with_text(some: DataFrame, docs: DataFrame) -> DataFrame:
-    texts = docs.select(F.col("id").alias("_id"), F.col("doc").alias("_doc"), "text").dropDuplicates(["_doc", "_id"])
-    return some.join(texts, (F.col("doc") == F.col("_doc")) & F.col("id").eqNullSafe(F.col("_id"))).drop("_id", "_doc")
-
-
-def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows that share ``keys`` with others, with the earliest place among them as ``first``."""
-    place = F.struct("id", "doc", "start")
-    ranks = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(place).alias("first")).where("_n > 1")
-    return attach_classes(rows, reliable_checkpoint(ranks), keys, "_n", "inner").drop("_n")
+    members = F.struct(*[c for c in bundles.columns if c not in ("id", "doc")])
+    by_document = bundles.groupBy("id", "doc").agg(F.collect_list(members).alias("b"))
+    texts = docs.select(F.col("id").alias("_id"), F.col("doc").alias("_doc"), "text")
+    joined = by_document.join(texts, (F.col("doc") == F.col("_doc")) & F.col("id").eqNullSafe(F.col("_id")))
+    parts = joined.select("id", "doc", "b", F.arrow_udf(cut, "array<binary>")("text", "b").alias("t")).dropDuplicates(["id", "doc"])
+    return parts.select("id", "doc", F.explode(F.arrays_zip("b", "t")).alias("s")).select("id", "doc", "s.b.*", F.col("s.t").alias("text"))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Places ``start`` to ``end`` in ``docs`` (``id, doc, text``) of which every byte lies in a repeated passage."""
     kind = docs.schema["id"].dataType.simpleString()
-    later = F.struct("id", "doc", "start") != F.col("first")
-    by_bytes = docs.select("id", "doc", "text").mapInArrow(_bundle_rows, BUNDLE.format(id=kind))
-    counts = by_bytes.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    found = reliable_checkpoint(attach_classes(by_bytes, reliable_checkpoint(counts), ["anchor"], "_n", "inner").drop("_n"))
-
-    copies = _shared(found, ["anchor", "whole"]).where(later).select("id", "doc", "start", (F.col("start") + F.col("n") + LENGTH - 1).alias("end"))
-    bundle = F.struct("id", "doc", "start", "n", "at")
-    kinds = reliable_checkpoint(found.groupBy("anchor", "whole").agg(F.min(bundle).alias("b")))
-    several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    open_bundles = attach_classes(kinds, reliable_checkpoint(several), ["anchor"], "_n", "inner").select("b.*", "anchor")
-
-    key = f"id {kind}, doc long, anchor long, start long"
-    halves = reliable_checkpoint(_texts_of(docs, open_bundles).mapInArrow(_halves, f"{key}, n int, text binary, rank long"))
-    left = _shared(halves, ["anchor", "rank"]).select(*halves.columns)
-    suffixes = reliable_checkpoint(left.mapInArrow(_suffixes, f"{key}, rank long"))
-    single = _shared(suffixes, ["anchor", "rank"]).where(later).select("id", "doc", "start", (F.col("start") + LENGTH).alias("end"))
-    return copies.unionByName(single)
+    place, count = F.struct("id", "doc", "start"), F.count(F.lit(1))
+    by_anchor = docs.select("id", "doc", "text").mapInArrow(_bundle_rows, BUNDLE.format(id=kind))
+    anchors = reliable_checkpoint(by_anchor.groupBy("anchor").agg(count.alias("_n")).where("_n > 1"))
+    found = reliable_checkpoint(attach_classes(by_anchor, anchors, ["anchor"], "_n", "inner").drop("_n"))
+
+    first = F.min(F.struct("id", "doc", "start", "n")).alias("first")
+    kinds = reliable_checkpoint(found.groupBy("anchor", "whole").agg(count.alias("_n"), first))
+    copies = attach_classes(found, kinds.where("_n > 1"), ["anchor", "whole"], "_n", "inner")
+    settled = copies.where(place != F.struct("first.id", "first.doc", "first.start"))
+    whole = settled.select("id", "doc", "start", (F.col("start") + F.col("n") + LENGTH - 1).alias("end"))
+
+    several = reliable_checkpoint(kinds.groupBy("anchor").agg(count.alias("kinds")).where("kinds > 1"))
+    unsettled = attach_classes(kinds.select("anchor", "first"), several, ["anchor"], "kinds", "inner")
+    parts = reliable_checkpoint(_with_bytes(unsettled.select("first.*", "anchor", "kinds"), docs))
+    grouped = parts.where(F.col("kinds") <= TOGETHER).repartition("anchor").sortWithinPartitions("anchor", "id", "doc", "start")
+    few = grouped.mapInArrow(_later_suffixes, f"id {kind}, doc long, start long, end long")
+    single = parts.where(F.col("kinds") > TOGETHER).mapInArrow(_suffixes, f"id {kind}, doc long, anchor long, start long, rank long")
+    single = reliable_checkpoint(single)
+    ranks = single.groupBy("anchor", "rank").agg(count.alias("_n"), F.min(place).alias("first")).where("_n > 1")
+    many = attach_classes(single, reliable_checkpoint(ranks), ["anchor", "rank"], "_n", "inner").where(place != F.col("first"))
+    return whole.unionByName(few).unionByName(many.select("id", "doc", "start", (F.col("start") + LENGTH).alias("end")))
 
 
 def _without(texts: pa.Array, found: pa.Array) -> pa.Array:
@@ -204,9 +192,10 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """
     ship_package(docs.sparkSession)
     data = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
-    keyed = docs.select(F.col(doc_id).alias("id"), F.xxhash64(doc_id, data).alias("doc"), data.alias("text"), F.struct("*").alias("row"))
-    spans = repeated_passages(keyed).groupBy("id", "doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    keyed = docs.select(F.col(doc_id).alias("id"), F.xxhash64(doc_id, data).alias("doc"), F.struct("*").alias("row"))
+    spans = repeated_passages(docs.select(F.col(doc_id).alias("id"), F.xxhash64(doc_id, data).alias("doc"), data.alias("text"))).groupBy("id", "doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     spans = spans.withColumnsRenamed({"id": "_id", "doc": "_doc"})
     joined = keyed.join(spans, (F.col("doc") == F.col("_doc")) & F.col("id").eqNullSafe(F.col("_id")), "left")
     cut = F.arrow_udf(_without, "struct<kept:binary,removed:array<struct<start:long,end:long>>>")
-    return joined.select("row", cut("text", "spans").alias("r")).select("row", "r.*")
+    left = F.coalesce(F.col("row")[text].cast("binary"), F.lit(b""))
+    return joined.select("row", cut(left, "spans").alias("r")).select("row", "r.*")

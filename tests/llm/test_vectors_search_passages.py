@@ -152,7 +152,9 @@ def passages(seed):
     return texts
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("together", [1, 5000])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, together):
+    monkeypatch.setattr(passage_dedup, "TOGETHER", together)
     texts = passages(8)
     rows = drop_repeated_passages(frame(spark, enumerate(texts))).collect()
     found = {r["row"]["doc_id"]: (bytes(r["kept"]), [tuple(s) for s in r["removed"]]) for r in rows}
@@ -163,10 +165,9 @@ def test_bundles_hold_every_suffix_once_when_long_texts_are_cut(monkeypatch):
     monkeypatch.setattr(passage_dedup, "BYTES", 333)
     data = [(t or "").encode() for t in passages(9)]
     starts = [[] for _ in data]
-    for text, start, n, at, _, _ in passage_dedup.bundles(data):
-        for t, s, k, a in zip(text.tolist(), start.tolist(), n.tolist(), at.tolist()):
+    for text, start, n, _, _ in passage_dedup.bundles(data):
+        for t, s, k in zip(text.tolist(), start.tolist(), n.tolist()):
             starts[t] += range(s, s + k)
-            assert k - 1 <= a <= passage_dedup.LENGTH - passage_dedup.ANCHOR
     assert starts == [list(range(max(0, len(d) - 99))) for d in data]
 
 
