@@ -4,18 +4,21 @@ A leaf of the tree holds the rank of the pair that starts at its byte, an inner
 smaller of its children, and ranks carry their position, so the root names the leftmost
 pair of least rank.  A merge changes three leaves (the merged token, its live left
 neighbour and the swallowed right one) and the nodes above them: a logarithmic update,
-which keeps very long pieces affordable.
+so a piece of a million letters takes seconds.
 
-Pieces of one tree size are merged side by side as rows of one array.  Texts repeat
-their words, so each worker remembers the ids of recent ones, in two generations of fixed size.  A
-word is what follows a space up to the next one: the split pattern always starts a
-piece at a space before a character that is not white space.
+Pieces of one tree size are merged side by side as rows of one array; a few pieces, or
+very long ones, each in a tree of its own.  Texts repeat their words, so each worker
+remembers the ids of recent ones, in two generations of fixed size.  A word is what follows
+a space up to the next one: the split pattern always starts a piece at a space before a
+character that is not white space.  Ids are kept as bytes, four for each, so that a text's
+are joined without an object for every token.
 
 Null counts as the empty text, which has no tokens.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
@@ -31,8 +34,10 @@ from geotables.llm.tokens import SPLIT_PATTERN, load_ranks
 WHITE_SPACE_IN_A_ROW = regex.compile(r" \s")
 SLOT_BITS = 19
 NO_PAIR = np.iinfo(np.int64).max
+NO_SHORT_PAIR = np.iinfo(np.int32).max  # in arrays, where pieces are short enough for small numbers
 REMEMBERED = 250_000  # words in each of the two generations that a worker keeps
-SIDE_BY_SIDE = 1 << 16  # leaves in one array at most, unless a single piece has more
+SIDE_BY_SIDE = 1 << 16  # leaves in one array at most
+FEW = 16  # fewer pieces than this are not worth an array
 
 
 def _slot(pair: np.ndarray) -> np.ndarray:
@@ -50,7 +55,6 @@ class BytePairs:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.first = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.ids = list(range(self.base))  # one object for each id, shared by all remembered words
         # Every way to cut a token into two tokens is a pair that may merge into it.
         pairs = {
             ranks[token[:i]] * self.base + ranks[token[i:]]: rank
@@ -68,11 +72,11 @@ class BytePairs:
         self.crowd_merged = np.append(np.delete(merged, first), -1)
         self.crowded = np.zeros(1 << SLOT_BITS, bool)
         self.crowded[np.delete(slot, first)] = True
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _pair_keys(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
-        """Rank and position of each pair as one number; NO_PAIR where the two do not merge."""
+        """Rank and position of each pair as one number; NO_SHORT_PAIR where the two do not merge."""
         pair = left.astype(np.int64) * self.base + right
         slot = _slot(pair)
         merged = np.where(self.pairs[slot] == pair, self.merged[slot], -1)
@@ -80,9 +84,44 @@ class BytePairs:
         other = pair[rest]
         i = np.minimum(np.searchsorted(self.crowd, other), len(self.crowd) - 1)
         merged[rest] = np.where(self.crowd[i] == other, self.crowd_merged[i], -1)
-        return np.where(merged >= 0, merged * width + at, NO_PAIR)
-
-    def merge(self, pieces: list[bytes], width: int) -> list[tuple[int, ...]]:
+        return np.where(merged >= 0, merged * width + at, NO_SHORT_PAIR)
+
+    def merge_alone(self, piece: bytes) -> bytes:
+        """Token ids of one non-empty piece of any length."""
+        ranks, end = self.ranks, len(piece)
+        width = 1 << (end - 1).bit_length()
+        after, before = [*range(1, end + 1), end], list(range(-1, end))
+
+        def key(at: int) -> int:
+            right = after[at]
+            rank = ranks.get(piece[at : after[right]]) if right < end else None
+            return NO_PAIR if rank is None else rank * width + at
+
+        tree = [NO_PAIR] * width + [key(at) for at in range(end)] + [NO_PAIR] * (width - end)
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        while tree[1] != NO_PAIR:
+            at = tree[1] % width
+            swallowed = after[at]
+            after[at] = after[swallowed]
+            before[after[at]] = at
+            changed = [(swallowed, NO_PAIR), (at, key(at))]
+            if at:
+                changed.append((before[at], key(before[at])))
+            for leaf, least in changed:
+                node = width + leaf
+                while node and tree[node] != least:
+                    tree[node] = least
+                    other = tree[node ^ 1]
+                    least = other if other < least else least
+                    node >>= 1
+        starts, at = [], 0
+        while at < end:
+            starts.append(at)
+            at = after[at]
+        return np.array([ranks[piece[a : after[a]]] for a in starts], np.int32).tobytes()
+
+    def merge(self, pieces: list[bytes], width: int) -> list[bytes]:
         """Token ids of non-empty pieces of at most ``width`` bytes, a power of two."""
         rows, columns = np.arange(len(pieces)), np.arange(width)
         size = np.fromiter(map(len, pieces), np.int64, len(pieces))
@@ -94,23 +133,23 @@ class BytePairs:
         before = np.tile(np.maximum(np.arange(-1, width, dtype=np.int32), 0), (len(pieces), 1))
         live = columns < size[:, None]
 
-        tree = np.full((len(pieces), 2 * width), NO_PAIR, np.int64)
+        tree = np.full((len(pieces), 2 * width), NO_SHORT_PAIR, np.int32)
         leaves = self._pair_keys(token[:, :-1], token[:, 1:], columns, width)
-        tree[:, width:] = np.where(columns + 1 < size[:, None], leaves, NO_PAIR)
+        tree[:, width:] = np.where(columns + 1 < size[:, None], leaves, NO_SHORT_PAIR)
         level = width
         while level > 1:
             tree[:, level // 2 : level] = np.minimum(tree[:, level : 2 * level : 2], tree[:, level + 1 : 2 * level : 2])
             level //= 2
 
-        while len(rows := rows[tree[rows, 1] != NO_PAIR]):
+        while len(rows := rows[tree[rows, 1] != NO_SHORT_PAIR]):
             rank, at = np.divmod(tree[rows, 1], width)
             swallowed = after[rows, at]
             right, left = after[rows, swallowed], before[rows, at]
             token[rows, at], after[rows, at], before[rows, right] = rank, right, at
             live[rows, swallowed] = False
-            tree[rows, width + swallowed] = NO_PAIR
+            tree[rows, width + swallowed] = NO_SHORT_PAIR
             ahead = self._pair_keys(rank, token[rows, right], at, width)
-            tree[rows, width + at] = np.where(right < width, ahead, NO_PAIR)
+            tree[rows, width + at] = np.where(right < width, ahead, NO_SHORT_PAIR)
             has_left = at > 0
             behind = self._pair_keys(token[rows, left], rank, left, width)[has_left]
             tree[rows[has_left], width + left[has_left]] = behind
@@ -119,34 +158,30 @@ class BytePairs:
                 node = node >> 1
                 tree[several, node] = np.minimum(tree[several, 2 * node], tree[several, 2 * node + 1])
 
-        ids, ends = [self.ids[i] for i in token[:, :width][live].tolist()], np.cumsum(live.sum(axis=1)).tolist()
-        return [tuple(ids[a:b]) for a, b in zip([0, *ends], ends)]
+        ids, ends = token[:, :width][live].tobytes(), (4 * np.cumsum(live.sum(axis=1))).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
-    def encode_pieces(self, pieces: Iterable[str]) -> dict[str, tuple[int, ...]]:
+    def encode_pieces(self, pieces: Iterable[str]) -> dict[str, bytes]:
         """Token ids of distinct matches of the split pattern."""
-        found: dict[str, tuple[int, ...]] = {}
-        by_width: dict[int, tuple[list[str], list[bytes]]] = {}
+        found: dict[str, bytes] = {}
+        by_width: dict[int, tuple[list[str], list[bytes]]] = defaultdict(lambda: ([], []))
         for piece in pieces:
             data = piece.encode("utf-8", "replace")
-            if data in self.ranks:
-                found[piece] = (self.ids[self.ranks[data]],)
-            else:
-                names, group = by_width.setdefault(1 << (len(data) - 1).bit_length(), ([], []))
+            rank = self.ranks.get(data)
+            if rank is None:
+                names, group = by_width[1 << (len(data) - 1).bit_length()]
                 names.append(piece)
                 group.append(data)
+            else:
+                found[piece] = rank.to_bytes(4, "little")
         for width, (names, group) in by_width.items():
             step = max(1, SIDE_BY_SIDE // width)
             for i in range(0, len(group), step):
-                found.update(zip(names[i : i + step], self.merge(group[i : i + step], width)))
+                some = group[i : i + step]
+                found.update(zip(names[i : i + step], self.merge(some, width) if len(some) >= FEW else map(self.merge_alone, some)))
         return found
 
-    def encode_spans(self, spans: list[str]) -> list[tuple[int, ...]]:
-        """Token ids of texts that are each split by the pattern."""
-        split = [self.split(s) for s in spans]
-        found = self.encode_pieces(set(chain.from_iterable(split)))
-        return [tuple(chain.from_iterable(map(found.__getitem__, pieces))) for pieces in split]
-
-    def encode_all(self, texts: list[str | None]) -> Iterable[list[int]]:
+    def encode_all(self, texts: list[str | None]) -> Iterable[np.ndarray]:
         """Token ids of each text; new words of about a million characters of text are merged together."""
         start = 0
         while start < len(texts):
@@ -156,32 +191,36 @@ class BytePairs:
             yield from self._encode_some([t or "" for t in texts[start:end]])
             start = end
 
-    def _encode_some(self, texts: list[str]) -> Iterable[list[int]]:
+    def _encode_some(self, texts: list[str]) -> Iterable[np.ndarray]:
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
-        words = [_words(t) for t in texts]
-        found = [list(map(self.known.get, w[1:])) for w in words]
-        new = {w for ws, ids in zip(words, found) if None in ids for w, i in zip(ws[1:], ids) if i is None}
+        firsts, words = zip(*map(_words, texts))
+        new = set().union(*words).difference(self.known)
         again = {w: self.older[w] for w in new if w in self.older}
-        new = new.difference(again)
         self.known.update(again)
-        self.known.update(zip(new, self.encode_spans([" " + w for w in new])))
-        for first, ws, ids in zip(self.encode_spans([w[0] for w in words]), words, found):
-            if None in ids:
-                ids = map(self.known.__getitem__, ws[1:])
-            yield list(chain(first, chain.from_iterable(ids)))
+        new.difference_update(again)
+        # Letters alone are one match of the pattern together with the space before them.
+        plain = list(filter(str.isalpha, new))
+        spaced = [" " + w for w in plain]
+        split = {w: self.split(" " + w) for w in new.difference(plain)}
+        split_firsts = list(map(self.split, firsts))
+        found = self.encode_pieces(set(chain(spaced, *split.values(), *split_firsts)))
+        self.known.update(zip(plain, map(found.__getitem__, spaced)))
+        self.known.update((w, b"".join(map(found.__getitem__, pieces))) for w, pieces in split.items())
+        for pieces, rest in zip(split_firsts, words):
+            yield np.frombuffer(b"".join([*map(found.__getitem__, pieces), *map(self.known.__getitem__, rest)]), "<i4")
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that token ids stand for."""
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-def _words(text: str) -> list[str]:
-    """The text cut at its single spaces; one whole span if white space stands in a row."""
-    words = text.split(" ")
+def _words(text: str) -> tuple[str, list[str]]:
+    """What stands before the text's first space, and its words; all is in the first if white space stands in a row."""
     if WHITE_SPACE_IN_A_ROW.search(text) or text.endswith(" "):
-        return [text]
-    return words
+        return text, []
+    first, *words = text.split(" ")
+    return first, words
 
 
 @lru_cache(maxsize=2)
@@ -195,8 +234,7 @@ def encode_text(text: str | Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        parts = load_byte_pairs(vocabulary).encode_all(texts.to_pylist())
-        arrays = [np.array(ids, np.int32) for ids in parts]
+        arrays = list(load_byte_pairs(vocabulary).encode_all(texts.to_pylist()))
         ends = pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32())
         return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *arrays]))
 

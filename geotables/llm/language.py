@@ -2,8 +2,9 @@
 
 Learning counts the character trigrams of labelled texts per language and keeps, for
 each language, those that are frequent in it and not far more frequent elsewhere.  The
-filter is bit-sliced: a slot holds one bit per language, so the slots of a trigram's
-hashes, combined with AND, give the set of languages that have it.
+filter is bit-sliced: a slot holds one bit per language, in as many words of 64 bits as
+there are languages for, so the slots of a trigram's hashes, combined with AND, give the
+set of languages that have it.
 
 A text's bits are counted per language and corrected for the share of bits that the
 filter sets by chance.  The language with the largest count wins; its score is the
@@ -16,18 +17,20 @@ given, every text is ``und``.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotables.session import reliable_checkpoint
+
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 SLOT_BITS = 20
 HASHES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 #: A kept trigram makes up this share of its language's trigrams at least, so a language keeps 100,000 at most.
@@ -48,23 +51,26 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """Languages, by falling amount of training text, and the slots of the bit-sliced filter."""
+    """Languages, by falling amount of training text, and the slots of the bit-sliced filter, a row for 64 languages."""
 
     languages: list[str]
     slots: np.ndarray
 
     def __post_init__(self):
-        bits = [(self.slots >> np.uint64(i) & np.uint64(1)).mean() for i in range(len(self.languages))]
-        self.chance = np.array(bits) ** len(HASHES)
+        self.chance = self._counts(self.slots) / self.slots.shape[1]
+        self.chance **= len(HASHES)
+
+    def _counts(self, masks: np.ndarray) -> np.ndarray:
+        """In how many masks each language's bit is set."""
+        return np.array([np.count_nonzero(masks[i // 64] & np.uint64(1 << i % 64)) for i in range(len(self.languages))])
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of a text and its score from 0 to 1."""
         if not self.languages or not text or not LETTER.search(text):
             return UNDETERMINED, 0.0
         first, second, third = _slots(trigrams(text))
-        masks = self.slots[first] & self.slots[second] & self.slots[third]
-        hits = np.array([np.count_nonzero(masks & np.uint64(1 << i)) for i in range(len(self.languages))])
-        share = np.clip((hits / len(masks) - self.chance) / (1 - self.chance), 0, 1)
+        masks = self.slots[:, first] & self.slots[:, second] & self.slots[:, third]
+        share = np.clip((self._counts(masks) / len(first) - self.chance) / (1 - self.chance), 0, 1)
         best = int(np.argmax(share))
         return self.languages[best], float(share[best])
 
@@ -73,14 +79,12 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """Build the filters from a random sample of about ``sample`` labelled texts of each language.
 
     Trigrams are counted in the tasks; the driver gets those that pass the least share,
-    which bounds their number.  At most 64 languages.
+    which bounds their number for each language.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageFilters([], np.zeros(1 << SLOT_BITS, np.uint64))
-    if len(sizes) > 64:
-        raise ValueError(f"{len(sizes)} languages; a slot has bits for 64")
+        return LanguageFilters([], np.zeros((1, 1 << SLOT_BITS), np.uint64))
     sampled = rows.sampleBy("lang", {name: min(1.0, sample / n) for name, n in sizes.items()}, seed=7)
 
     def count(batches):
@@ -94,6 +98,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
             yield pd.DataFrame({"lang": name, "gram": list(grams), "n": list(grams.values())})
 
     counted = sampled.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counted = reliable_checkpoint(counted)
     totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
     shares = counted.join(F.broadcast(totals), "lang").withColumn("share", F.col("n") / F.col("total"))
     best = shares.groupBy("gram").agg(F.max("share").alias("best"))
@@ -105,17 +110,17 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
         .toPandas()
     )
     languages = sorted(sizes, key=lambda name: (-sizes[name], name))
-    slots = np.zeros(1 << SLOT_BITS, np.uint64)
+    slots = np.zeros((-(-len(languages) // 64), 1 << SLOT_BITS), np.uint64)
     for i, name in enumerate(languages):
         for own in _slots(kept["gram"][kept["lang"] == name].to_numpy(np.uint64)):
-            slots[own] |= np.uint64(1 << i)
+            slots[i // 64, own] |= np.uint64(1 << i % 64)
     return LanguageFilters(languages, slots)
 
 
 def identify_language(spark: SparkSession, text: str | Column, filters: LanguageFilters) -> Column:
     """A struct of ``lang`` and ``score`` for a text column.
 
-    The filters (8 MB, whatever the data) reach each executor once, as a broadcast.
+    The filters (8 MB for 64 languages, whatever the data) reach each executor once, as a broadcast.
     """
     shared = spark.sparkContext.broadcast(filters)
 

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from geotables.llm import exact_dedup, near_duplicates, packing, secret_scan, url_filter
-from geotables.llm.byte_pairs import decode_tokens, encode_text
+from geotables.llm.byte_pairs import decode_tokens, encode_text, load_byte_pairs
 from geotables.llm.fingerprint import digest, fingerprint, likeness, likenesses
 from geotables.llm.language import identify_language, learn_languages
 from geotables.llm.line_dedup import drop_repeated_runs
@@ -163,6 +164,18 @@ def test_byte_pairs_equal_the_library_and_round_trip(spark):
         assert bytes(r["back"]).decode() == (r["text"] or "")
 
 
+def test_a_piece_of_a_million_letters():
+    path = vocabulary_path("byte_bpe_multi_50k.tiktoken")
+    pairs = load_byte_pairs(path)
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=load_ranks(path), special_tokens={})
+    text = "".join(random.Random(12).choices("abcdefghijklmnopqrstuvwxyzé", k=1_000_000))
+    start = time.process_time()
+    long, short = pairs.encode_all([text, text[:5000]])
+    assert time.process_time() - start < 60
+    assert pairs.decode(long.tolist()).decode() == text
+    assert short.tolist() == library.encode_ordinary(text[:5000])
+
+
 def test_packing_holds_every_piece_once(spark):
     path, folder = vocabulary_path("byte_bpe_50k.tiktoken"), os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
@@ -246,8 +259,19 @@ def test_language_of_held_out_texts(spark):
     rng.shuffle(rows)
     labelled = spark.createDataFrame(rows[:120], "text string, lang string")
     filters = learn_languages(labelled)
-    held = spark.createDataFrame([*rows[120:], (None, "und"), ("12 34", "und"), ("", "und")], "text string, lang string")
+    held = spark.createDataFrame([*rows[120:], (None, "und"), ("12 34", "und"), ("½ ² Ⅷ", "und"), ("", "und")], "text string, lang string")
     found = held.select("lang", identify_language(spark, "text", filters).alias("found")).collect()
     assert all(r["lang"] == r["found"]["lang"] and 0 <= r["found"]["score"] <= 1 for r in found)
     empty = learn_languages(labelled.where(F.lit(False)))
     assert held.select(identify_language(spark, "text", empty)["lang"]).distinct().collect() == [("und",)]
+
+
+def test_more_languages_than_a_word_has_bits(spark):
+    rng = random.Random(13)
+    rows = []
+    for i in range(70):
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(8)]  # made-up languages
+        rows += [(" ".join(rng.choices(words, k=20)), f"x{i}") for _ in range(4)]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    found = labelled.select("lang", identify_language(spark, "text", learn_languages(labelled))["lang"].alias("found"))
+    assert found.where("lang = found").count() == len(rows)
