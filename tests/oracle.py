@@ -15,7 +15,7 @@ import os
 import duckdb
 
 TABLES = (
-    "roster", "attributes", "measurements", "daily_files", "daily_rows", "relations", "type_styles",
+    "roster", "attributes", "measurements", "daily_files", "daily_rows", "relations", "relation_dates", "type_styles", "documents",
 )
 
 
