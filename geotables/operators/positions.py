@@ -103,3 +103,17 @@ def attach_categories(
     if cats.count() <= BROADCAST_CATEGORIES:
         cats = F.broadcast(cats)
     return df.join(cats, df[category].eqNullSafe(cats["_cat_key"]), "left").drop("_cat_key")
+
+
+def with_group_positions(
+    df: DataFrame, groups: Sequence[str], order_by: Sequence[str], name: str = "position"
+) -> DataFrame:
+    """Add ``name``: the 0-based position of each row within its group by ``order_by``.
+
+    Rows are numbered over all groups, which spreads a dominant group over many tasks,
+    and each group's first number is taken off.
+    """
+    numbered = with_positions(df, [*groups, *order_by], name="_row_at").withColumn("_group", F.struct(*groups))
+    firsts = numbered.groupBy("_group").agg(F.min("_row_at").alias("_first_row_at"))
+    placed = attach_categories(numbered, firsts, "_group", ["_first_row_at"])
+    return placed.withColumn(name, F.col("_row_at") - F.col("_first_row_at")).drop("_row_at", "_group", "_first_row_at")

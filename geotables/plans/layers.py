@@ -22,14 +22,19 @@ from geotables.functions.geometry import (
     web_mercator_xy,
     with_srid,
 )
-from geotables.functions.numbers import finite_or_null, is_number, parse_number
+from geotables.functions.numbers import finite_or_null, is_number, parse_number, parse_slash_date
 from geotables.functions.styling import (
     divided_weight,
     minmax_weight,
     palette_color,
     style,
 )
-from geotables.operators.positions import attach_categories, categories_first_seen, with_positions
+from geotables.operators.positions import (
+    attach_categories,
+    categories_first_seen,
+    with_group_positions,
+    with_positions,
+)
 from geotables.plans.sql import (
     CATEGORIES_SQL,
     MEANS_SQL,
@@ -37,6 +42,7 @@ from geotables.plans.sql import (
     minmax_weight as minmax_sql,
     num,
     palette,
+    slash_date,
 )
 
 # The relation map's fixed view: centre (lat, long) and zoom.
@@ -112,9 +118,14 @@ def styled_lines(
     passed when the caller builds several layers from the same ranking.
     """
     positioned = positioned if positioned is not None else with_feature_ids(relations.select(*LINE_COLUMNS))
-    styled = with_weight(with_palette(positioned, categories), range_of=relations)
+    return _as_lines(with_weight(with_palette(positioned, categories), range_of=relations))
+
+
+def _as_lines(styled: DataFrame, *more: str) -> DataFrame:
+    """Relations with order, color, weight and id as rows of their layers."""
     x0, y0, x1, y1 = line_xy("source_long", "source_lat", "target_long", "target_lat")
     return styled.select(
+        *more,
         "edge_no",
         F.col("type").alias("layer"),
         F.col("layer_order").cast("int").alias("layer_order"),
@@ -134,6 +145,32 @@ def relation_layers(relations: DataFrame) -> DataFrame:
     return styled_lines(relations).drop("relation")
 
 
+def relation_layers_by_month(relations: DataFrame, dates: DataFrame) -> DataFrame:
+    """:func:`styled_lines` of every month, each styled from the relations observed in it alone.
+
+    Relations without a real day of observation are left out.  Positions and ranks are
+    taken over all months at once and then counted from each month's first, so a month
+    with most of the relations is shared by many tasks.
+    """
+    month = F.trunc(parse_slash_date("observed_on"), "month")
+    observed = dates.select("edge_no", month.alias("month")).where("month is not null")
+    dated = relations.select(*LINE_COLUMNS).join(observed, "edge_no")
+    positioned = with_group_positions(dated, ["month"], ["edge_no"], "feature_id")
+    firsts = positioned.groupBy("month", "type").agg(F.min("edge_no").alias("first_edge_no"))
+    ranked = with_group_positions(firsts, ["month"], ["first_edge_no"], "layer_order")
+    ranked = ranked.select(F.struct("month", "type").alias("_kind"), "layer_order")
+    ranges = positioned.groupBy("month").agg(F.min("relation").alias("_lo"), F.max("relation").alias("_hi"))
+    styled = attach_categories(positioned.withColumn("_kind", F.struct("month", "type")), ranked, "_kind", ["layer_order"])
+    return _as_lines(
+        attach_categories(styled, ranges, "month", ["_lo", "_hi"]).withColumns({
+            "feature_id": F.col("feature_id").cast("string"),
+            "color": palette_color("layer_order"),
+            "weight": minmax_weight("relation", F.col("_lo"), F.col("_hi")),
+        }),
+        "month",
+    )
+
+
 def source_node_layer(relations: DataFrame, positioned: DataFrame | None = None) -> DataFrame:
     """The ``loc`` layer: one point per relation at its source, repeats kept."""
     x, y = point_xy("source_long", "source_lat")
@@ -397,6 +434,26 @@ SELECT r.edge_no, r.type AS layer, c.category_index AS layer_order,
 FROM relations r JOIN ({CATEGORIES_SQL}) c ON r.type IS NOT DISTINCT FROM c.type
 """
 
+RELATION_LAYERS_BY_MONTH_SQL = f"""
+WITH r AS (
+  SELECT r.*, CAST(date_trunc('month', {slash_date('d.observed_on')}) AS DATE) AS month
+  FROM relations r JOIN relation_dates d ON r.edge_no = d.edge_no
+  WHERE {slash_date('d.observed_on')} IS NOT NULL
+), c AS (
+  SELECT month, type, CAST(row_number() OVER (PARTITION BY month ORDER BY min(edge_no)) - 1 AS INTEGER) AS category_index
+  FROM r GROUP BY month, type
+), m AS (SELECT month, CAST(min(relation) AS DOUBLE) AS lo, CAST(max(relation) AS DOUBLE) AS hi FROM r GROUP BY month)
+SELECT r.month, r.edge_no, r.type AS layer, c.category_index AS layer_order,
+  CAST(row_number() OVER (PARTITION BY r.month ORDER BY r.edge_no) - 1 AS VARCHAR) AS feature_id,
+  {palette('c.category_index')} AS color,
+  CASE WHEN relation IS NULL THEN NULL WHEN hi = lo THEN 1.0 ELSE (relation - lo) / (hi - lo) * 10.0 + 1.0 END AS weight,
+  CASE WHEN {_LINE_OK} THEN source_long END AS x0,
+  CASE WHEN {_LINE_OK} THEN source_lat END AS y0,
+  CASE WHEN {_LINE_OK} THEN target_long END AS x1,
+  CASE WHEN {_LINE_OK} THEN target_lat END AS y1
+FROM r JOIN c ON r.month = c.month AND r.type IS NOT DISTINCT FROM c.type JOIN m ON r.month = m.month
+"""
+
 SOURCE_NODE_LAYER_SQL = """
 SELECT edge_no, CAST(row_number() OVER (ORDER BY edge_no) - 1 AS VARCHAR) AS feature_id,
   source_id, target_type, source_lat, source_long,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from geotables import tables as T
 from geotables.operators import files as daily
 from geotables.operators import validation
+from geotables.operators.exact_means import exact_means
 from geotables.operators.graph import connected_components
 from geotables.operators.relational import (
     distinct_keys as _distinct_keys,
@@ -28,8 +29,8 @@ from geotables.operators.sketches import approx_distinct_per_group, approx_quant
 from geotables.plans import batch, comparisons, exports, layers, summary
 from geotables.plans import daily as daily_products
 from geotables.plans import late as daily_late
-from geotables.plans import reports
-from geotables.session import join_path, scratch_folder
+from geotables.plans import reports, tiles
+from geotables.session import join_path, reliable_checkpoint, scratch_folder
 from geotables.sinks.products import new_run_id
 
 
@@ -299,8 +300,9 @@ def daily_file_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_ids_per_file(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated number of distinct non-null IDs in each daily file (HyperLogLog++)."""
-    return approx_distinct_per_group(T.daily_rows(spark, root), ["file_id"], "id")
+    """Estimated number of distinct non-null IDs in each listed daily file that has lines (HyperLogLog++)."""
+    listed = T.daily_rows(spark, root).join(T.daily_files(spark, root).select("file_id"), "file_id", "left_semi")
+    return approx_distinct_per_group(listed, ["file_id"], "id")
 
 
 def approx_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -454,3 +456,37 @@ def measurement_daily_reconciliation(spark: SparkSession, root: str) -> DataFram
     return comparisons.measurement_daily_reconciliation(
         T.measurements(spark, root), T.daily_files(spark, root), T.daily_rows(spark, root)
     )
+
+
+# ------------------------------------------------------------ periods, tiles and files
+
+
+def relation_layers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """The styled relation layers of every month; each month is also written as a layered product of its own."""
+    monthly = reliable_checkpoint(layers.relation_layers_by_month(T.relations(spark, root), T.read_table(spark, root, "relation_dates")))
+    exports.write_monthly_layers(spark, monthly, scratch_folder(spark, "monthly_layers"), new_run_id())
+    return monthly.drop("relation")
+
+
+def layer_feature_chunks(spark: SparkSession, root: str) -> DataFrame:
+    """Per layer of the written relation map: its files, its features and those of its largest file."""
+    out = scratch_folder(spark, "layer_feature_chunks")
+    exports.write_relation_product(spark, T.relations(spark, root), out, new_run_id())
+    return exports.layer_chunks(spark, out)
+
+
+def entity_map_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """Every roster row's point with its web map tile, written by tile with an index and read back."""
+    out = scratch_folder(spark, "entity_map_tiles")
+    path = tiles.write_tiles(spark, tiles.tiled_entities(entity_summary(spark, root)), out, new_run_id())
+    return spark.read.parquet(join_path(path, "features")).drop("feature")
+
+
+def reproducible_means(spark: SparkSession, root: str) -> DataFrame:
+    """Exact mean of each measured value per ID, equal to the last bit in every run."""
+    return exact_means(T.measurements(spark, root), ["id"], ["value1", "value2"])
+
+
+def delivery_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, the stretches of days without a usable daily file."""
+    return reports.delivery_gaps(T.daily_files(spark, root))
