@@ -10,11 +10,12 @@ the order in which versions are applied.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotables.operators.positions import with_positions
-from geotables.operators.relational import join_bounded
 from geotables.session import reliable_checkpoint
 from geotables.plans.sql import CURRENT_FILES_SQL, ROSTER_IDS_SQL, USABLE_FILES_SQL
 from geotables.tables import CELL_COLUMNS, EXPECTED_DAILY_HEADER
@@ -85,6 +86,8 @@ def roster_ids(roster: DataFrame) -> DataFrame:
 ID_BLOCK = 4096
 # Pad rows each task generates, which sets how many tasks share the files.
 PAD_ROWS_PER_TASK = 4_000_000
+# Bytes of roster IDs that tasks get by broadcast at once.
+ID_BYTES_AT_ONCE = 64 << 20
 
 
 def align_to_roster(usable: DataFrame, rows: DataFrame, ids: DataFrame, block: int = ID_BLOCK) -> DataFrame:
@@ -99,7 +102,8 @@ def align_to_roster(usable: DataFrame, rows: DataFrame, ids: DataFrame, block: i
     ``block`` IDs, and each (file, block) row is joined to the set of IDs that the file has
     in the block, then dealt out, then exploded into the missing IDs in the task that
     writes them.  A task makes about ``PAD_ROWS_PER_TASK`` rows: several small files, or a
-    part of one if the roster is large.
+    part of one if the roster is large.  The IDs reach the tasks by broadcast; a roster of
+    more than ``ID_BYTES_AT_ONCE`` is taken in as many turns as it needs.
     """
     files = usable.select("file_id", "path")
     matched = rows.join(ids, "id").join(files, "file_id")
@@ -110,7 +114,7 @@ def align_to_roster(usable: DataFrame, rows: DataFrame, ids: DataFrame, block: i
             "id", F.floor(F.col("_id_index") / F.lit(block)).cast("long").alias("_block")
         )
     )
-    n_ids = indexed_ids.count()
+    n_ids, longest = indexed_ids.agg(F.count(F.lit(1)), F.max(F.octet_length("id"))).first()
     n_files = files.count()
     if n_ids == 0 or n_files == 0:
         return matched
@@ -121,21 +125,32 @@ def align_to_roster(usable: DataFrame, rows: DataFrame, ids: DataFrame, block: i
         .groupBy("file_id", "_block")
         .agg(F.collect_set("id").alias("_present"))
     )
-    last = F.lit((n_ids - 1) // block).cast("long")
-    file_blocks = files.select("file_id", "path", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("_block"))
-    tasks = max(int(usable.sparkSession.sparkContext.defaultParallelism), -(-n_files * n_ids // PAD_ROWS_PER_TASK))
+    n_blocks = -(-n_ids // block)
+    at_once = max(1, ID_BYTES_AT_ONCE // (block * max(1, longest)))
+    if at_once < n_blocks:
+        present = reliable_checkpoint(present)
     part = F.floor(F.col("_block") / max(1, PAD_ROWS_PER_TASK // block))
-    with_present = file_blocks.join(present, ["file_id", "_block"], "left").repartition(tasks, "file_id", part)
-    with_ids = join_bounded(with_present, blocks, ["_block"], small_rows=n_ids)
-    missing = F.array_except(F.col("_ids"), F.coalesce(F.col("_present"), F.array().cast("array<string>")))
-    pads = with_ids.select("file_id", "path", F.explode(missing).alias("id")).select(
-        "file_id",
-        "path",
-        "id",
-        F.lit(None).cast("long").alias("line_no"),
-        *[F.lit(None).cast("string").alias(c) for c in CELL_COLUMNS if c != "id"],
-    )
-    return matched.hint("rebalance", "file_id").unionByName(pads)
+
+    def pads(first: int) -> DataFrame:
+        """Empty rows for the IDs of the blocks from ``first`` on that are taken at once."""
+        last = min(first + at_once, n_blocks) - 1
+        some = F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long"))).alias("_block")
+        here = F.col("_block").between(first, last)
+        n_rows = n_files * (last - first + 1) * block
+        tasks = max(int(usable.sparkSession.sparkContext.defaultParallelism), -(-n_rows // PAD_ROWS_PER_TASK))
+        file_blocks = files.select("file_id", "path", some).join(present.where(here), ["file_id", "_block"], "left")
+        with_ids = file_blocks.repartition(tasks, "file_id", part).join(F.broadcast(blocks.where(here)), "_block")
+        missing = F.array_except(F.col("_ids"), F.coalesce(F.col("_present"), F.array().cast("array<string>")))
+        return with_ids.select("file_id", "path", F.explode(missing).alias("id")).select(
+            "file_id",
+            "path",
+            "id",
+            F.lit(None).cast("long").alias("line_no"),
+            *[F.lit(None).cast("string").alias(c) for c in CELL_COLUMNS if c != "id"],
+        )
+
+    empty_rows = reduce(DataFrame.unionByName, map(pads, range(0, n_blocks, at_once)))
+    return matched.hint("rebalance", "file_id").unionByName(empty_rows)
 
 
 def file_coverage(usable: DataFrame, rows: DataFrame, ids: DataFrame) -> DataFrame:

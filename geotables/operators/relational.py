@@ -145,30 +145,6 @@ def head_rows(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     return df.orderBy(*order_by).limit(n)
 
 
-# Row count up to which a dimension-like table is broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def join_bounded(
-    big: DataFrame,
-    small: DataFrame,
-    on: Sequence[str] | Column,
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-    small_rows: int | None = None,
-) -> DataFrame:
-    """Join with ``small`` broadcast only when its row count is checked to be at most ``max_rows``.
-
-    Beyond the bound the join is a shuffle-hash join with ``small`` as the build
-    side, so neither side is ever sent whole to every executor unchecked.  The
-    count runs on the small side only (callers pass a table they have already
-    reduced or checkpointed, or its known row count as ``small_rows``).
-    """
-    n = small.count() if small_rows is None else small_rows
-    strategy = "broadcast" if n <= max_rows else "shuffle_hash"
-    return big.join(small.hint(strategy), on, how)
-
-
 def with_literal(df: DataFrame, name: str, value) -> DataFrame:
     """``df`` with a constant column; the name and value may be any text, non-ASCII included."""
     return df.withColumn(name, F.lit(value))

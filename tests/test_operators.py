@@ -93,8 +93,20 @@ def test_upsert_does_not_depend_on_the_order_of_versions(spark):
         assert sorted((r["path"], r["file_id"]) for r in state.collect()) == expected
 
 
-@pytest.mark.parametrize("block", [4096, 7])
-def test_alignment_equals_a_loop_over_files(spark, block):
+def test_a_large_roster_is_never_shuffled_by_its_blocks(spark, monkeypatch):
+    monkeypatch.setattr(daily, "ID_BYTES_AT_ONCE", 150)
+    root = data_dir("sf0.001")
+    usable = daily.usable_files(T.daily_files(spark, root))
+    aligned = daily.align_to_roster(usable, T.daily_rows(spark, root), daily.roster_ids(T.roster(spark, root)), block=7)
+    plan = aligned._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("array_except") > 1
+    by_block = [line for line in plan.splitlines() if "Join [_block" in line]
+    assert len(by_block) > 1 and all("BroadcastHashJoin" in line for line in by_block)
+
+
+@pytest.mark.parametrize("block, at_once", [(4096, 64 << 20), (7, 64 << 20), (7, 150)])
+def test_alignment_equals_a_loop_over_files(spark, monkeypatch, block, at_once):
+    monkeypatch.setattr(daily, "ID_BYTES_AT_ONCE", at_once)
     root = data_dir("sf0.001")
     files, rows, roster = T.daily_files(spark, root), T.daily_rows(spark, root), T.roster(spark, root)
     usable = daily.usable_files(files)
