@@ -7,6 +7,8 @@ import random
 
 import pytest
 
+from geotables.plans.conversion import CONVERTED, convert_files, read_converted
+from geotables.sinks import products
 from geotables.sources.csv import read_text_csv, read_typed_csv
 from geotables.sources.records import csv_records
 
@@ -68,3 +70,34 @@ def test_an_unclosed_quote_fails_the_read(spark, workdir):
         out.write("A,B\n1,2,3\n")
     with pytest.raises(Exception):
         read_text_csv(spark, workdir).collect()
+
+
+def test_conversion_keeps_one_file_for_each_delivered_file(spark, workdir):
+    delivered, out = os.path.join(workdir, "in"), os.path.join(workdir, "out")
+    files = {
+        "s 1/2024-01-01_x.csv": 'ID,名\r\n1,"髙\r\n①"\r\n2,\r\n',
+        "s+2/2024-01-01_x.csv": 'B,A\n"","1,2"\n',
+        "only_header_x.csv": "ID,名\n",
+        "zero_x.csv": "",
+        "other.txt": "not asked for",
+    }
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(os.path.join(delivered, name)), exist_ok=True)
+        with open(os.path.join(delivered, name), "w", encoding="cp932", newline="") as f:
+            f.write(text)
+    status = convert_files(spark, delivered, "*_x.csv", out, "run")
+    names = sorted(name for name in files if name.endswith("_x.csv"))
+    assert sorted(map(tuple, status.collect())) == [(n, "empty" if n == "zero_x.csv" else "converted") for n in names]
+    assert sorted(map(tuple, read_converted(spark, out, 2).collect())) == [
+        ("s 1/2024-01-01_x.csv", 1, "ID,名", "1", "髙\r\n①"), ("s 1/2024-01-01_x.csv", 2, "ID,名", "2", None),
+        ("s+2/2024-01-01_x.csv", 1, "B,A", "", "1,2"),
+    ]
+    written = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(products.require_version(spark, out, CONVERTED))
+    contents = [bytes(r["content"]) for r in written.where("length > 0").collect()]
+    assert len(contents) == 3 and all(c.startswith(b"\xef\xbb\xbf") and c.count(b"\xef\xbb\xbf") == 1 for c in contents)
+
+    with open(os.path.join(delivered, "broken_x.csv"), "wb") as f:  # bytes that no CP932 text has
+        f.write(b"ID\n\x81\x00\xff\n")
+    with pytest.raises(Exception, match="not valid in the file encoding"):
+        convert_files(spark, delivered, "*_x.csv", out, "second")
+    assert products.require_version(spark, out, CONVERTED).endswith("run")
