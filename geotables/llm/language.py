@@ -17,7 +17,6 @@ given, every text is ``und``.
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +31,7 @@ from geotables.session import reliable_checkpoint
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
 SLOT_BITS = 20
+CHARS_AT_ONCE = 1 << 20  # of text whose trigrams a task holds at once, unless one text is longer
 HASHES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 #: A kept trigram makes up this share of its language's trigrams at least, so a language keeps 100,000 at most.
 LEAST_SHARE = 1e-5
@@ -45,6 +45,12 @@ def trigrams(text: str) -> np.ndarray:
     return codes[:-2] | codes[1:-1] << np.uint64(21) | codes[2:] << np.uint64(42)
 
 
+def _added(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of distinct trigrams from two such counts."""
+    grams, place = np.unique(np.concatenate([one[0], other[0]]), return_inverse=True)
+    return grams, np.bincount(place, np.concatenate([one[1], other[1]])).astype(np.int64)
+
+
 def _slots(grams: np.ndarray) -> list[np.ndarray]:
     return [grams * h >> np.uint64(64 - SLOT_BITS) for h in HASHES]
 
@@ -88,14 +94,15 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     sampled = rows.sampleBy("lang", {name: min(1.0, sample / n) for name, n in sizes.items()}, seed=7)
 
     def count(batches):
-        totals: dict[str, Counter] = {}
+        totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             for name, texts in batch.groupby("lang")["text"]:
-                grams = [trigrams(t) for t in texts]
-                found = np.unique(np.concatenate(grams), return_counts=True)
-                totals.setdefault(name, Counter()).update(dict(zip(*(f.tolist() for f in found))))
-        for name, grams in totals.items():
-            yield pd.DataFrame({"lang": name, "gram": list(grams), "n": list(grams.values())})
+                turn = texts.str.len().cumsum() // CHARS_AT_ONCE
+                for _, some in texts.groupby(turn):
+                    found = np.unique(np.concatenate([trigrams(t) for t in some]), return_counts=True)
+                    totals[name] = _added(totals[name], found) if name in totals else found
+        for name, (grams, n) in totals.items():
+            yield pd.DataFrame({"lang": name, "gram": grams.view(np.int64), "n": n})
 
     counted = sampled.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counted = reliable_checkpoint(counted)
