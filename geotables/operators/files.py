@@ -10,14 +10,16 @@ the order in which versions are applied.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geotables.functions.numbers import parse_number
 from geotables.operators.positions import with_positions
 from geotables.session import reliable_checkpoint
-from geotables.plans.sql import CURRENT_FILES_SQL, ROSTER_IDS_SQL, USABLE_FILES_SQL
+from geotables.plans.sql import CURRENT_FILES_SQL, ROSTER_IDS_SQL, USABLE_FILES_SQL, num
 from geotables.tables import CELL_COLUMNS, EXPECTED_DAILY_HEADER
 
 VERSION_ORDER = ("modified_at", "file_id")
@@ -82,77 +84,113 @@ def roster_ids(roster: DataFrame) -> DataFrame:
     return roster.select("id").where(F.col("id").isNotNull()).distinct()
 
 
-# Roster IDs per block when pad rows are generated; bounds every collected list.
-ID_BLOCK = 4096
+# Keys per block when pad rows are generated; bounds every collected list.
+KEY_BLOCK = 4096
 # Pad rows each task generates, which sets how many tasks share the files.
 PAD_ROWS_PER_TASK = 4_000_000
-# Bytes of roster IDs that tasks get by broadcast at once.
-ID_BYTES_AT_ONCE = 64 << 20
-
-
-def align_to_roster(usable: DataFrame, rows: DataFrame, ids: DataFrame, block: int = ID_BLOCK) -> DataFrame:
-    """Align every usable file to the roster.
-
-    For each (file, roster id): the file's lines with that id, or one row with a
-    null line_no and null cells when the file has none.  Lines whose id is not a
-    roster id are dropped.
-
-    The result holds at least one row per (file, id), so its size is the grid of usable
-    files by roster IDs.  The grid is never shuffled: roster IDs are grouped into blocks of
-    ``block`` IDs, and each (file, block) row is joined to the set of IDs that the file has
-    in the block, then dealt out, then exploded into the missing IDs in the task that
-    writes them.  A task makes about ``PAD_ROWS_PER_TASK`` rows: several small files, or a
-    part of one if the roster is large.  The IDs reach the tasks by broadcast; a roster of
-    more than ``ID_BYTES_AT_ONCE`` is taken in as many turns as it needs.
+# Bytes of keys that tasks get by broadcast at once.
+KEY_BYTES_AT_ONCE = 64 << 20
+
+
+def align_to_keys(
+    usable: DataFrame, rows: DataFrame, keys: DataFrame, on: Mapping[str, str | Column], block: int = KEY_BLOCK
+) -> DataFrame:
+    """Align every usable file to a list of keys of one or more columns.
+
+    ``keys`` holds distinct rows without nulls; ``on`` says, for each of its columns, which
+    line column or expression must equal it.  For each (file, key): the file's lines with
+    that key, or one row with a null line_no and null cells when the file has none.  Lines
+    without a listed key are dropped.
+
+    The result holds at least one row per (file, key), so its size is the grid of usable
+    files by keys.  The grid is never shuffled: keys are numbered and grouped into blocks of
+    ``block``, and each (file, block) row is joined to the places in the block that the file
+    has, then dealt out; the remaining places become rows in the task that writes them.  A
+    task makes about ``PAD_ROWS_PER_TASK`` rows: several small files, or a part of one if
+    there are many keys.  The keys reach the tasks by broadcast; more than
+    ``KEY_BYTES_AT_ONCE`` of them are taken in as many turns as they need.
     """
+    names = keys.columns
+    cells = [c for c in CELL_COLUMNS if c not in names]
     files = usable.select("file_id", "path")
-    matched = rows.join(ids, "id").join(files, "file_id")
-    matched = matched.select("file_id", "path", "id", "line_no", *[c for c in CELL_COLUMNS if c != "id"])
-
-    indexed_ids = reliable_checkpoint(
-        with_positions(ids, ["id"], name="_id_index").select(
-            "id", F.floor(F.col("_id_index") / F.lit(block)).cast("long").alias("_block")
+    sought = {f"_{k}": F.col(c) if isinstance(c, str) else c for k, c in on.items()}
+    lines = rows.select("file_id", "line_no", *cells, *[c.alias(k) for k, c in sought.items()])
+    same = reduce(Column.__and__, [F.col(f"_{k}") == F.col(k) for k in names])
+    matched = lines.join(keys, same).join(files, "file_id").select("file_id", "path", *names, "line_no", *cells)
+
+    numbered = reliable_checkpoint(
+        with_positions(keys, names, name="_n").select(
+            *names, F.floor(F.col("_n") / block).cast("long").alias("_block"), (F.col("_n") % block).cast("int").alias("_place")
         )
     )
-    n_ids, longest = indexed_ids.agg(F.count(F.lit(1)), F.max(F.octet_length("id"))).first()
+    width = reduce(Column.__add__, [F.octet_length(F.col(k).cast("string")) for k in names])
+    n_keys, longest = numbered.agg(F.count(F.lit(1)), F.max(width)).first()
     n_files = files.count()
-    if n_ids == 0 or n_files == 0:
+    if n_keys == 0 or n_files == 0:
         return matched
-    blocks = indexed_ids.groupBy("_block").agg(F.collect_list("id").alias("_ids"))
+    blocks = numbered.groupBy("_block").agg(F.sort_array(F.collect_list(F.struct("_place", *names))).alias("_keys"))
     present = (
-        rows.select("file_id", "id").distinct()
-        .join(indexed_ids, "id")
+        lines.select("file_id", *sought).distinct()
+        .join(numbered, same)
         .groupBy("file_id", "_block")
-        .agg(F.collect_set("id").alias("_present"))
+        .agg(F.collect_set("_place").alias("_present"))
     )
-    n_blocks = -(-n_ids // block)
-    at_once = max(1, ID_BYTES_AT_ONCE // (block * max(1, longest)))
+    n_blocks = -(-n_keys // block)
+    at_once = max(1, KEY_BYTES_AT_ONCE // (block * max(1, longest)))
     if at_once < n_blocks:
         present = reliable_checkpoint(present)
     part = F.floor(F.col("_block") / max(1, PAD_ROWS_PER_TASK // block))
 
     def pads(first: int) -> DataFrame:
-        """Empty rows for the IDs of the blocks from ``first`` on that are taken at once."""
+        """Empty rows for the keys of the blocks from ``first`` on that are taken at once."""
         last = min(first + at_once, n_blocks) - 1
         some = F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long"))).alias("_block")
         here = F.col("_block").between(first, last)
         n_rows = n_files * (last - first + 1) * block
         tasks = max(int(usable.sparkSession.sparkContext.defaultParallelism), -(-n_rows // PAD_ROWS_PER_TASK))
         file_blocks = files.select("file_id", "path", some).join(present.where(here), ["file_id", "_block"], "left")
-        with_ids = file_blocks.repartition(tasks, "file_id", part).join(F.broadcast(blocks.where(here)), "_block")
-        missing = F.array_except(F.col("_ids"), F.coalesce(F.col("_present"), F.array().cast("array<string>")))
-        return with_ids.select("file_id", "path", F.explode(missing).alias("id")).select(
+        with_keys = file_blocks.repartition(tasks, "file_id", part).join(F.broadcast(blocks.where(here)), "_block")
+        places = F.sequence(F.lit(0), F.size("_keys") - 1)
+        missing = F.array_except(places, F.coalesce(F.col("_present"), F.array().cast("array<int>")))
+        missing = F.transform(missing, lambda place: F.get("_keys", place))
+        return with_keys.select("file_id", "path", F.explode(missing).alias("_key")).select(
             "file_id",
             "path",
-            "id",
+            *[F.col("_key")[k].alias(k) for k in names],
             F.lit(None).cast("long").alias("line_no"),
-            *[F.lit(None).cast("string").alias(c) for c in CELL_COLUMNS if c != "id"],
+            *[F.lit(None).cast("string").alias(c) for c in cells],
         )
 
     empty_rows = reduce(DataFrame.unionByName, map(pads, range(0, n_blocks, at_once)))
     return matched.hint("rebalance", "file_id").unionByName(empty_rows)
 
 
+def align_to_roster(usable: DataFrame, rows: DataFrame, ids: DataFrame, block: int = KEY_BLOCK) -> DataFrame:
+    """Align every usable file to the roster's IDs; see :func:`align_to_keys`."""
+    return align_to_keys(usable, rows, ids, {"id": "id"}, block)
+
+
+def map_nodes(relations: DataFrame) -> DataFrame:
+    """The distinct source nodes of the relation map: ID and position, none of them null."""
+    return relations.select("source_id", "source_lat", "source_long").dropna().distinct()
+
+
+def align_to_map_nodes(usable: DataFrame, rows: DataFrame, nodes: DataFrame, block: int = KEY_BLOCK) -> DataFrame:
+    """Align every usable file to the map's source nodes by ID and position.
+
+    A line's ID must be the node's number as it is written without padding; its coordinates
+    are compared as numbers.
+    """
+    number = F.col("id").try_cast("long")
+    on = {
+        "source_id": F.when(number.cast("string") == F.col("id"), number),
+        "source_lat": parse_number("lat"),
+        "source_long": parse_number("long"),
+    }
+    aligned = align_to_keys(usable, rows, nodes, on, block)
+    return aligned.select("file_id", *nodes.columns, "line_no", "date", "value1", "value2")
+
+
 def file_coverage(usable: DataFrame, rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Per usable file: lines, roster IDs covered and missed, and lines with unknown IDs."""
     n_ids = ids.agg(F.count(F.lit(1))).scalar()
@@ -272,6 +310,18 @@ FROM u CROSS JOIN ids
 WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.file_id = u.file_id AND m.id = ids.id)
 """
 
+ALIGN_FILES_TO_MAP_NODES_SQL = f"""
+WITH u AS ({USABLE_FILES_SQL}),
+nodes AS (
+  SELECT DISTINCT source_id, source_lat, source_long FROM relations
+  WHERE source_id IS NOT NULL AND source_lat IS NOT NULL AND source_long IS NOT NULL
+)
+SELECT u.file_id, n.source_id, n.source_lat, n.source_long, d.line_no, d.date, d.value1, d.value2
+FROM u CROSS JOIN nodes n
+LEFT JOIN daily_rows d ON d.file_id = u.file_id AND d.id = CAST(n.source_id AS VARCHAR)
+  AND {num('d.lat')} = n.source_lat AND {num('d.long')} = n.source_long
+"""
+
 FILE_COVERAGE_SQL = f"""
 WITH u AS ({USABLE_FILES_SQL}), ids AS ({ROSTER_IDS_SQL}),
 l AS (

@@ -288,6 +288,12 @@ def align_files_to_roster(spark: SparkSession, root: str) -> DataFrame:
     return daily_products.read_aligned(spark, out)
 
 
+def align_files_to_map_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable daily file aligned to the relation map's source nodes by ID and position."""
+    usable = daily.usable_files(T.daily_files(spark, root))
+    return daily.align_to_map_nodes(usable, T.daily_rows(spark, root), daily.map_nodes(T.relations(spark, root)))
+
+
 def file_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per usable daily file: lines, roster IDs covered and missed, and lines with unknown IDs."""
     files = T.daily_files(spark, root)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -49,3 +50,29 @@ def test_large_roster_splits_a_file_over_tasks(spark, monkeypatch):
     got = daily.align_to_roster(files, rows, ids, block=10).collect()
     assert Counter((r["file_id"], r["id"]) for r in got) == {(f, str(i)): 1 for f in (1, 2) for i in range(100)}
     assert [r["line_no"] for r in got if r["line_no"]] == [2]
+
+
+@pytest.mark.parametrize("block", [1, 4096])
+def test_alignment_to_map_nodes_compares_ids_as_text_and_places_as_numbers(spark, block):
+    files = spark.createDataFrame([(1, "a"), (2, "b")], "file_id long, path string")
+    cells = [
+        ("7", "35.50", " 1.395e2 "),  # the first node
+        ("7", "35.5", "139.5"),  # again
+        ("7", "36", "139.5"),  # the same ID elsewhere
+        ("07", "35.5", "139.5"),
+        (" 7", "35.5", "139.5"),
+        ("7", "N/A", "139.5"),
+        (None, "35.5", None),
+    ]
+    lines = [(1, n, None, i, "v", None, lat, long) for n, (i, lat, long) in enumerate(cells)]
+    rows = spark.createDataFrame(lines, "file_id long, line_no long, date string, id string, value1 string, value2 string, lat string, long string")
+    relations = spark.createDataFrame(
+        [(7, 35.5, 139.5), (7, 35.5, 139.5), (7, 36.0, 139.5), (8, -0.0, 0.0), (8, 0.0, 0.0), (8, None, 1.0)],
+        "source_id long, source_lat double, source_long double",
+    )
+    got = daily.align_to_map_nodes(files, rows, daily.map_nodes(relations), block).collect()
+    found = Counter((r["file_id"], r["source_id"], r["source_lat"], r["line_no"]) for r in got)
+    assert found == Counter([
+        (1, 7, 35.5, 0), (1, 7, 35.5, 1), (1, 7, 36.0, 2), (1, 8, 0.0, None),
+        (2, 7, 35.5, None), (2, 7, 36.0, None), (2, 8, 0.0, None),
+    ])

@@ -94,7 +94,7 @@ def test_upsert_does_not_depend_on_the_order_of_versions(spark):
 
 
 def test_a_large_roster_is_never_shuffled_by_its_blocks(spark, monkeypatch):
-    monkeypatch.setattr(daily, "ID_BYTES_AT_ONCE", 150)
+    monkeypatch.setattr(daily, "KEY_BYTES_AT_ONCE", 150)
     root = data_dir("sf0.001")
     usable = daily.usable_files(T.daily_files(spark, root))
     aligned = daily.align_to_roster(usable, T.daily_rows(spark, root), daily.roster_ids(T.roster(spark, root)), block=7)
@@ -106,7 +106,7 @@ def test_a_large_roster_is_never_shuffled_by_its_blocks(spark, monkeypatch):
 
 @pytest.mark.parametrize("block, at_once", [(4096, 64 << 20), (7, 64 << 20), (7, 150)])
 def test_alignment_equals_a_loop_over_files(spark, monkeypatch, block, at_once):
-    monkeypatch.setattr(daily, "ID_BYTES_AT_ONCE", at_once)
+    monkeypatch.setattr(daily, "KEY_BYTES_AT_ONCE", at_once)
     root = data_dir("sf0.001")
     files, rows, roster = T.daily_files(spark, root), T.daily_rows(spark, root), T.roster(spark, root)
     usable = daily.usable_files(files)
