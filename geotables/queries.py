@@ -29,7 +29,7 @@ from geotables.operators.sketches import approx_distinct_per_group, approx_quant
 from geotables.plans import batch, comparisons, exports, layers, summary
 from geotables.plans import daily as daily_products
 from geotables.plans import late as daily_late
-from geotables.plans import reports, tiles
+from geotables.plans import places, reports, tiles, versions
 from geotables.session import join_path, reliable_checkpoint, scratch_folder
 from geotables.sinks.products import new_run_id
 
@@ -496,3 +496,25 @@ def reproducible_means(spark: SparkSession, root: str) -> DataFrame:
 def delivery_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per site, the stretches of days without a usable daily file."""
     return reports.delivery_gaps(T.daily_files(spark, root))
+
+
+def map_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The relation map published after every month; the lines of the newest three versions, read back."""
+    relations, dates = T.relations(spark, root), T.read_table(spark, root, "relation_dates")
+    out = scratch_folder(spark, "map_versions")
+    versions.publish_months(spark, relations, dates, out)
+    kept = versions.kept_lines(spark, out)
+    columns = ["version", "edge_no", "layer", "color", "weight"]
+    if kept is None:
+        return spark.createDataFrame([], "version date, edge_no long, layer string, color string, weight double")
+    return kept.select(columns)
+
+
+def entity_positions(spark: SparkSession, root: str) -> DataFrame:
+    """One position per roster ID, settled from attributes, measurements and relations."""
+    return places.entity_positions(T.roster(spark, root), T.attributes(spark, root), T.measurements(spark, root), T.relations(spark, root))
+
+
+def source_point_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Source points of the relation map per tile, for every zoom level."""
+    return places.source_point_clusters(T.relations(spark, root))

@@ -12,8 +12,9 @@ from conftest import data_dir
 from geotables import queries as Q
 from geotables import tables as T
 from geotables.operators.exact_means import exact_means
-from geotables.plans import exports, layers, tiles
+from geotables.plans import exports, layers, places, tiles
 from geotables.sinks.geojson import read_feature_collections, write_feature_collections
+from oracle import duckdb_rows, spark_rows
 
 EDGE = "edge_no long, type string, relation long, source_lat double, source_long double, target_lat double, target_long double"
 
@@ -93,3 +94,17 @@ def test_means_are_exact_in_any_order(spark, parts):
         own = [x for x in rows if x[0] == r["id"]]
         (a, n_a), (b, n_b) = (numbers(x[i] for x in own) for i in (1, 2))
         assert (r["a"], r["b"], r["n_a"], r["n_b"]) == (a, b, n_a, n_b)
+
+
+def test_source_point_clusters_at_every_zoom(spark):
+    """Means may differ in their last bits, as the order of additions is open."""
+    root = data_dir("odd")
+    columns, got = spark_rows(Q.source_point_clusters(spark, root))
+    same_columns, expected = duckdb_rows(root, places.SOURCE_POINT_CLUSTERS_SQL)
+    assert columns == same_columns and len(got) == len(expected)
+    for one, other in zip(sorted(map(tuple, got)), sorted(map(tuple, expected))):
+        assert one[:5] == other[:5] and one[5:] == pytest.approx(other[5:], rel=1e-12)
+    totals = {}
+    for zoom, _, _, n, *_ in got:
+        totals[zoom] = totals.get(zoom, 0) + n
+    assert len(totals) == 13 and len(set(totals.values())) == 1
