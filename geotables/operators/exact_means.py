@@ -25,6 +25,25 @@ def _scaled(value: Column, power: Column) -> Column:
     return value * F.pow(F.lit(2.0), -half) * F.pow(F.lit(2.0), half - power)
 
 
+def whole_numbers(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """A row per cell of the text columns ``values``: its column's number ``which``, and ``whole * 2**power``.
+
+    Both are null for cells that are not numbers, or beyond the range of doubles.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("which"), parse_number(v).alias("x")) for i, v in enumerate(values)]))
+    rows = df.select(*keys, cells.alias("cell")).select(*keys, "cell.*")
+    known = F.col("x").isNotNull() & (F.abs("x") < float("inf"))
+    # The logarithm may be off by one next to a power of two, for which a bit is spare.
+    power = F.when(F.col("x") == 0, 0).otherwise(F.greatest(F.floor(F.log2(F.abs("x"))).cast("int") - DIGITS, F.lit(-1074)))
+    rows = rows.select(*keys, "which", F.when(known, F.col("x")).alias("x"), F.when(known, power).alias("power"))
+    return rows.select(*keys, "which", "power", _scaled(F.col("x"), F.col("power")).cast("long").cast("decimal(20,0)").alias("whole"))
+
+
+def exact_ratio(total: int, power: int, n: int) -> float:
+    """``total * 2**power / n``.  Division of whole numbers rounds once, to the nearest double."""
+    return (total << power) / n if power >= 0 else total / (n << -power)
+
+
 def _mean_of_sums(sums: pa.Array, counts: pa.Array) -> pa.Array:
     means = []
     for powers, n in zip(sums.to_pylist(), counts.to_pylist()):
@@ -33,8 +52,7 @@ def _mean_of_sums(sums: pa.Array, counts: pa.Array) -> pa.Array:
             continue
         least = min(p["power"] for p in powers)
         total = sum(int(p["total"]) << (p["power"] - least) for p in powers)
-        # Division of whole numbers rounds once, to the nearest double.
-        means.append((total << least) / n if least >= 0 else total / (n << -least))
+        means.append(exact_ratio(total, least, n))
     return pa.array(means, pa.float64())
 
 
@@ -43,14 +61,8 @@ def exact_means(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> Da
 
     Cells that are not numbers, and numbers beyond the range of doubles, are left out.
     """
-    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("which"), parse_number(v).alias("x")) for i, v in enumerate(values)]))
-    rows = df.select(*keys, cells.alias("cell")).select(*keys, "cell.*")
-    known = F.col("x").isNotNull() & (F.abs("x") < float("inf"))
-    # The logarithm may be off by one next to a power of two, for which a bit is spare.
-    power = F.when(F.col("x") == 0, 0).otherwise(F.greatest(F.floor(F.log2(F.abs("x"))).cast("int") - DIGITS, F.lit(-1074)))
-    rows = rows.select(*keys, "which", F.when(known, F.col("x")).alias("x"), F.when(known, power).alias("power"))
-    whole = _scaled(F.col("x"), F.col("power")).cast("long").cast("decimal(20,0)")
-    sums = rows.groupBy(*keys, "which", "power").agg(F.sum(whole).alias("total"), F.count("x").alias("n"))
+    rows = whole_numbers(df, keys, values)
+    sums = rows.groupBy(*keys, "which", "power").agg(F.sum("whole").alias("total"), F.count("whole").alias("n"))
     parts, out = [], [F.col(k) for k in keys]
     for i, value in enumerate(values):
         mine = (F.col("which") == i) & F.col("power").isNotNull()

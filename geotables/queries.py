@@ -29,7 +29,7 @@ from geotables.operators.sketches import approx_distinct_per_group, approx_quant
 from geotables.plans import batch, comparisons, exports, layers, summary
 from geotables.plans import daily as daily_products
 from geotables.plans import late as daily_late
-from geotables.plans import places, reports, tiles, versions
+from geotables.plans import history, places, reports, suggestions, tiles, versions
 from geotables.session import join_path, reliable_checkpoint, scratch_folder
 from geotables.sinks.products import new_run_id
 
@@ -380,6 +380,13 @@ def summary_geojson_export(spark: SparkSession, root: str) -> DataFrame:
     return exports.read_summary_geojson(spark, out)
 
 
+def summary_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """The summary written as one workbook per roster workbook and read back."""
+    out = scratch_folder(spark, "summary_workbooks")
+    exports.write_summary_workbooks(spark, entity_summary(spark, root), out, new_run_id())
+    return exports.read_summary_workbooks(spark, out)
+
+
 def sink_geojson(spark: SparkSession, root: str) -> DataFrame:
     """The ``loc`` layer written as FeatureCollections and read back."""
     out = scratch_folder(spark, "sink_geojson")
@@ -488,6 +495,13 @@ def entity_map_tiles(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(join_path(path, "features")).drop("feature")
 
 
+def relation_line_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """The map tiles that each relation line crosses, written by tile with an index and read back."""
+    out = scratch_folder(spark, "relation_line_tiles")
+    path = tiles.write_line_tiles(spark, T.relations(spark, root), out, new_run_id())
+    return spark.read.parquet(join_path(path, "features")).select("edge_no", "tile_x", "tile_y")
+
+
 def reproducible_means(spark: SparkSession, root: str) -> DataFrame:
     """Exact mean of each measured value per ID, equal to the last bit in every run."""
     return exact_means(T.measurements(spark, root), ["id"], ["value1", "value2"])
@@ -518,3 +532,21 @@ def entity_positions(spark: SparkSession, root: str) -> DataFrame:
 def source_point_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Source points of the relation map per tile, for every zoom level."""
     return places.source_point_clusters(T.relations(spark, root))
+
+
+# ------------------------------------------------------------ past days
+
+
+def relation_values_at_date(spark: SparkSession, root: str) -> DataFrame:
+    """Every relation with the latest value of both ends known on the day it was observed."""
+    return history.relation_values_at_date(T.relations(spark, root), T.read_table(spark, root, "relation_dates"), T.measurements(spark, root))
+
+
+def summary_history(spark: SparkSession, root: str) -> DataFrame:
+    """Means per entity at the end of every day on which its daily files changed."""
+    return history.summary_history(T.daily_files(spark, root), T.daily_rows(spark, root))
+
+
+def roster_id_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """For roster IDs without attributes, the attribute IDs that are the same but for their spelling."""
+    return suggestions.roster_id_suggestions(T.roster(spark, root), T.attributes(spark, root))

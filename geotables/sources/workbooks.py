@@ -1,40 +1,63 @@
-"""Reading one named sheet from many Excel workbooks (.xlsx), in parallel.
-
-Spark has no workbook source.  Workbooks are listed and loaded with the
-``binaryFile`` source and decoded on the executors by ``mapInPandas``, one
-workbook per record, with the standard library's zip and XML parsers.  A
-workbook cannot be split, so parallelism comes from the number of files.
-
-The decoder follows the sheet name through the workbook relationships, reads
-shared strings (skipping phonetic runs) and inline strings, and places sparse
-cells by their reference.  Cells come back as stored text: number and date
-formats are not applied.  Rows ``1..skip_rows`` are skipped, the next row is
-the header, and every later row that exists in the sheet becomes one record,
-even when all of its cells are blank.
+"""Excel workbooks (.xlsx) as a Spark data source, to read and to write.
+
+``spark.read.format("workbooks")`` gives one record per data row of one named sheet in every
+workbook of a folder; ``read_workbooks`` sets its options.  Workbooks are dealt to tasks by
+size.  Each is read through its zip directory and handed on in batches, so that neither a
+file nor a sheet is held whole, only the sheet's shared strings.
+
+``write_workbooks`` writes one workbook per name.  A task streams its workbooks into files
+that readers do not see; once all tasks are done, the files get their names.
+
+Cells come back as stored text: number and date formats are not applied.  Rows
+``1..skip_rows`` are skipped, the next row is the header, and every later row that exists in
+the sheet becomes one record, even when all of its cells are blank.
 """
 
 from __future__ import annotations
 
-import io
+import fnmatch
+import itertools
+import json
 import posixpath
 import re
-import urllib.parse
+import uuid
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import BinaryIO
 from xml.etree import ElementTree as ET
+from xml.sax.saxutils import escape
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage
 
-NS_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-NS_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-NS_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+from geotables.session import ship_package
 
-_CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PACKAGE = "http://schemas.openxmlformats.org/package/2006"
+NS_MAIN, NS_REL, NS_PKG_REL = f"{{{MAIN}}}", f"{{{LINKS}}}", f"{{{PACKAGE}/relationships}}"
 
-# Records handed back to Spark per Arrow batch.
+FORMAT = "workbooks"
 ROWS_PER_BATCH = 10000
+TASK_BYTES = 32 << 20  # workbooks read by one task, unless one is larger
+LAST_ROW = 1 << 20  # no sheet has more rows
+
+_CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+# Characters that XML cannot hold, or changes, are written as _xHHHH_.
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+_TO_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+
+
+def file_system(path: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a path or URI, and the path on it."""
+    return pafs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
+
+
+# ---------------------------------------------------------------- reading
 
 
 def column_index(letters: str) -> int:
@@ -45,114 +68,250 @@ def column_index(letters: str) -> int:
     return n - 1
 
 
-def _text_of(si: ET.Element) -> str:
+def _text_of(item: ET.Element) -> str:
     """Text of a shared or inline string item, without phonetic runs."""
     parts = []
-    for child in si:
-        tag = child.tag
-        if tag == NS_MAIN + "t":
+    for child in item:
+        if child.tag == NS_MAIN + "t":
             parts.append(child.text or "")
-        elif tag == NS_MAIN + "r":
-            for t in child.iter(NS_MAIN + "t"):
-                parts.append(t.text or "")
-        # rPh (phonetic reading) and phoneticPr are skipped.
-    return "".join(parts)
-
-
-def _sheet_target(zf: zipfile.ZipFile, sheet: str) -> str | None:
-    wb = ET.fromstring(zf.read("xl/workbook.xml"))
-    rel_id = None
-    for s in wb.iter(NS_MAIN + "sheet"):
-        if s.get("name") == sheet:
-            rel_id = s.get(NS_REL + "id")
-            break
-    if rel_id is None:
-        return None
-    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-    for r in rels.iter(NS_PKG_REL + "Relationship"):
-        if r.get("Id") == rel_id:
-            target = r.get("Target")
-            if target.startswith("/"):
-                return target.lstrip("/")
-            return posixpath.normpath(posixpath.join("xl", target))
-    return None
-
-
-def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in zf.namelist():
-        return []
-    out = []
-    with zf.open("xl/sharedStrings.xml") as fh:
-        for _, el in ET.iterparse(fh, events=("end",)):
-            if el.tag == NS_MAIN + "si":
-                out.append(_text_of(el))
-                el.clear()
-    return out
-
-
-def _cell_text(c: ET.Element, shared: list[str]) -> str | None:
-    kind = c.get("t")
+        elif child.tag == NS_MAIN + "r":
+            parts += [t.text or "" for t in child.iter(NS_MAIN + "t")]
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), "".join(parts))
+
+
+def _elements(stream: BinaryIO, tag: str) -> Iterator[ET.Element]:
+    """Elements of one kind that are their parents' only kind; each is dropped after use."""
+    above: list[ET.Element] = []
+    for event, element in ET.iterparse(stream, events=("start", "end")):
+        if event == "start":
+            above.append(element)
+            continue
+        above.pop()
+        if element.tag == NS_MAIN + tag:
+            yield element
+            above[-1].clear()
+
+
+def _sheet_target(book: zipfile.ZipFile, sheet: str) -> str:
+    """The part that holds the named sheet, found through the workbook's relationships."""
+    sheets = ET.fromstring(book.read("xl/workbook.xml")).iter(NS_MAIN + "sheet")
+    link = next((s.get(NS_REL + "id") for s in sheets if s.get("name") == sheet), None)
+    for relation in ET.fromstring(book.read("xl/_rels/workbook.xml.rels")).iter(NS_PKG_REL + "Relationship"):
+        if link is not None and relation.get("Id") == link:
+            return posixpath.normpath(posixpath.join("/xl", relation.get("Target"))).lstrip("/")
+    raise ValueError(f"workbook has no sheet named {sheet!r}")
+
+
+def _cell_text(cell: ET.Element, shared: list[str]) -> str | None:
+    kind = cell.get("t")
     if kind == "inlineStr":
-        is_el = c.find(NS_MAIN + "is")
-        return _text_of(is_el) if is_el is not None else None
-    v = c.find(NS_MAIN + "v")
-    if v is None or v.text is None:
+        item = cell.find(NS_MAIN + "is")
+        return None if item is None else _text_of(item)
+    value = cell.find(NS_MAIN + "v")
+    if value is None or value.text is None:
         return None
     if kind == "s":
-        return shared[int(v.text)]
+        return shared[int(value.text)]
     if kind == "b":
-        return "TRUE" if v.text == "1" else "FALSE"
-    return v.text
-
-
-def sheet_rows(content: bytes, sheet: str) -> Iterator[tuple[int, dict[int, str | None]]]:
-    """(sheet row number, {column index: text}) for every row element of the named sheet."""
-    zf = zipfile.ZipFile(io.BytesIO(content))
-    target = _sheet_target(zf, sheet)
-    if target is None:
-        raise ValueError(f"workbook has no sheet named {sheet!r}")
-    shared = _shared_strings(zf)
-    with zf.open(target) as fh:
-        next_row = 1
-        for _, el in ET.iterparse(fh, events=("end",)):
-            if el.tag != NS_MAIN + "row":
-                continue
-            r = int(el.get("r")) if el.get("r") else next_row
-            next_row = r + 1
-            cells: dict[int, str | None] = {}
-            next_col = 0
-            for c in el.iter(NS_MAIN + "c"):
-                ref = c.get("r")
-                m = _CELL_REF.match(ref) if ref else None
-                col = column_index(m.group(1)) if m else next_col
-                next_col = col + 1
-                cells[col] = _cell_text(c, shared)
-            yield r, cells
-            el.clear()
-
-
-def decode_workbook(
-    name: str,
-    content: bytes,
-    sheet: str,
-    skip_rows: int,
-    header: Sequence[str],
-) -> list[tuple]:
-    """Records ``(workbook, sheet_row, *cells)`` of one workbook, cells in ``header`` order."""
-    out = []
+        return "TRUE" if value.text == "1" else "FALSE"
+    return value.text
+
+
+def sheet_rows(file: BinaryIO, sheet: str) -> Iterator[tuple[int, dict[int, str | None]]]:
+    """(sheet row number, {column index: text}) for every row of the named sheet."""
+    with zipfile.ZipFile(file) as book:
+        target, shared = _sheet_target(book, sheet), []
+        if "xl/sharedStrings.xml" in book.namelist():
+            with book.open("xl/sharedStrings.xml") as part:
+                shared = [_text_of(item) for item in _elements(part, "si")]
+        with book.open(target) as part:
+            number = 0
+            for row in _elements(part, "row"):
+                number = int(row.get("r") or number + 1)
+                cells: dict[int, str | None] = {}
+                column = -1
+                for cell in row.iter(NS_MAIN + "c"):
+                    place = _CELL_REF.match(cell.get("r") or "")
+                    column = column_index(place[1]) if place else column + 1
+                    cells[column] = _cell_text(cell, shared)
+                yield number, cells
+
+
+def data_rows(file: BinaryIO, name: str, sheet: str, skip_rows: int, header: Sequence[str]) -> Iterator[tuple]:
+    """Records ``(name, sheet row, *cells)`` of one workbook, cells in ``header`` order."""
     positions: list[int | None] | None = None
-    header_row = skip_rows + 1
-    for r, cells in sheet_rows(content, sheet):
-        if r < header_row:
-            continue
-        if r == header_row:
-            found = {(v or "").strip(): k for k, v in cells.items()}
+    for number, cells in sheet_rows(file, sheet):
+        if number == skip_rows + 1:
+            found = {(text or "").strip(): column for column, text in cells.items()}
             positions = [found.get(h) for h in header]
-            continue
-        if positions is None:
-            raise ValueError(f"{name}: header row {header_row} is missing")
-        out.append((name, r, *[cells.get(p) if p is not None else None for p in positions]))
-    return out
+        elif number > skip_rows:
+            if positions is None:
+                raise ValueError(f"{name}: header row {skip_rows + 1} is missing")
+            yield (name, number, *[None if p is None else cells.get(p) for p in positions])
+
+
+@dataclass
+class _Workbooks(InputPartition):
+    """The workbooks that one task reads."""
+
+    folder: str
+    paths: list[str]
+
+
+class _Reader(DataSourceReader):
+    def __init__(self, schema: T.StructType, options: dict[str, str]):
+        self.names = schema.names
+        self.folders = json.loads(options["folders"]) if "folders" in options else [options["path"]]
+        self.glob = options.get("glob", "*.xlsx")
+        self.sheet, self.skip_rows = options.get("sheet", "sample"), int(options.get("skip_rows", 5))
+        self.header = json.loads(options["header"])
+
+    def partitions(self) -> list[_Workbooks]:
+        tasks = []
+        for folder in self.folders:
+            system, root = file_system(folder)
+            files = [system.get_file_info(root)]
+            if files[0].type == pafs.FileType.Directory:
+                files = system.get_file_info(pafs.FileSelector(root, recursive=True))
+            size = TASK_BYTES
+            for file in sorted(files, key=lambda f: f.path):
+                hidden = any(part[:1] in ("_", ".") for part in file.path[len(root) :].split("/"))
+                if file.type == pafs.FileType.NotFound:
+                    raise FileNotFoundError(folder)
+                if file.type != pafs.FileType.File or hidden or not fnmatch.fnmatchcase(file.base_name, self.glob):
+                    continue
+                if size + file.size > TASK_BYTES:
+                    tasks.append(_Workbooks(folder, []))
+                    size = 0
+                tasks[-1].paths.append(file.path)
+                size += file.size
+        return tasks or [_Workbooks("/", [])]
+
+    def read(self, partition: _Workbooks) -> Iterator[pa.RecordBatch]:
+        system, _ = file_system(partition.folder)
+        types = [pa.string(), pa.int64(), *[pa.string()] * len(self.header)]
+        for path in partition.paths:
+            with system.open_input_file(path) as file:
+                rows = data_rows(file, posixpath.basename(path), self.sheet, self.skip_rows, self.header)
+                while batch := list(itertools.islice(rows, ROWS_PER_BATCH)):
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*batch), types)], self.names)
+
+
+# ---------------------------------------------------------------- writing
+
+_HEAD = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+_PARTS = {
+    "[Content_Types].xml": f'<Types xmlns="{PACKAGE}/content-types">'
+    '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+    '<Override PartName="/xl/workbook.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
+    '<Override PartName="/xl/worksheets/sheet1.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/></Types>',
+    "_rels/.rels": f'<Relationships xmlns="{PACKAGE}/relationships">'
+    f'<Relationship Id="rId1" Type="{LINKS}/officeDocument" Target="xl/workbook.xml"/></Relationships>',
+    "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{PACKAGE}/relationships">'
+    f'<Relationship Id="rId1" Type="{LINKS}/worksheet" Target="worksheets/sheet1.xml"/></Relationships>',
+}
+
+
+def column_letters(index: int) -> str:
+    """The reference of a 0-based column, such as ``A`` or ``AB``."""
+    letters = ""
+    while index >= 0:
+        letters, index = chr(65 + index % 26) + letters, index // 26 - 1
+    return letters
+
+
+def _cell(place: str, value: str | float | None) -> str:
+    if value is None:
+        return f'<c r="{place}"/>'
+    if isinstance(value, str):
+        text = escape(_TO_ESCAPE.sub(lambda m: f"_x{ord(m[0]):04X}_", value))
+        return f'<c r="{place}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+    return f'<c r="{place}"><v>{value!r}</v></c>'
+
+
+def write_sheet(file: BinaryIO, sheet: str, skip_rows: int, header: Sequence[str], rows: Iterable[Sequence]) -> None:
+    """Write a workbook of one sheet: ``skip_rows`` blank rows, the header, then ``rows`` without gaps."""
+    columns = [column_letters(i) for i in range(len(header))]
+    with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as book:
+        for name, content in _PARTS.items():
+            book.writestr(name, _HEAD + content)
+        title = escape(sheet, {'"': "&quot;"})
+        book.writestr("xl/workbook.xml", f'{_HEAD}<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>'
+                                         f'<sheet name="{title}" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        with book.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as part:
+            part.write(f'{_HEAD}<worksheet xmlns="{MAIN}"><sheetData>'.encode())
+            part.write("".join(f'<row r="{i + 1}"/>' for i in range(skip_rows)).encode())
+            for number, row in enumerate(itertools.chain([header], rows), skip_rows + 1):
+                if number > LAST_ROW:
+                    raise ValueError(f"a sheet cannot hold more than {LAST_ROW} rows")
+                cells = "".join(_cell(f"{c}{number}", value) for c, value in zip(columns, row))
+                part.write(f'<row r="{number}">{cells}</row>'.encode())
+            part.write(b"</sheetData></worksheet>")
+
+
+@dataclass
+class _Written(WriterCommitMessage):
+    """Names of a task's workbooks, and the files they are in until all tasks are done."""
+
+    files: dict[str, str]
+
+
+class _Writer(DataSourceArrowWriter):
+    def __init__(self, options: dict[str, str]):
+        self.folder = options["path"]
+        self.sheet, self.skip_rows = options.get("sheet", "sample"), int(options.get("skip_rows", 5))
+        self.header = json.loads(options["header"])
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
+        system, root = file_system(self.folder)
+        system.create_dir(root, recursive=True)
+        rows = (row for batch in iterator for row in zip(*[c.to_pylist() for c in batch.columns]))
+        files = {}
+        for name, own in itertools.groupby(rows, key=lambda row: row[0]):
+            files[name] = posixpath.join(root, f"_{uuid.uuid4().hex}")
+            with system.open_output_stream(files[name]) as file:
+                write_sheet(file, self.sheet, self.skip_rows, self.header, (row[1:] for row in own))
+        return _Written(files)
+
+    def commit(self, messages: list[_Written | None]) -> None:
+        system, root = file_system(self.folder)
+        files = {posixpath.join(root, name): path for m in messages if m for name, path in m.files.items()}
+        for found in system.get_file_info(list(files)):
+            if found.type != pafs.FileType.NotFound:
+                raise FileExistsError(found.path)
+        for name, path in files.items():
+            system.move(path, name)
+
+    def abort(self, messages: list[_Written | None]) -> None:
+        system, _ = file_system(self.folder)
+        for path in (path for m in messages if m for path in m.files.values()):
+            system.delete_file(path)
+
+
+class WorkbookSource(DataSource):
+    """Options: ``header`` (JSON list of names), ``sheet``, ``skip_rows``; for reading also ``glob``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def schema(self) -> T.StructType:
+        cells = [T.StructField(h.lower(), T.StringType()) for h in json.loads(self.options["header"])]
+        return T.StructType([T.StructField("workbook", T.StringType()), T.StructField("sheet_row", T.LongType()), *cells])
+
+    def reader(self, schema: T.StructType) -> _Reader:
+        return _Reader(schema, dict(self.options))
+
+    def writer(self, schema: T.StructType, overwrite: bool) -> _Writer:
+        if overwrite:
+            raise ValueError("workbooks are only added: use mode append")
+        return _Writer(dict(self.options))
+
+
+def register(spark: SparkSession) -> None:
+    """Make the format ``workbooks`` known to the session."""
+    ship_package(spark)
+    spark.dataSource.register(WorkbookSource)
 
 
 def read_workbooks(
@@ -170,30 +329,22 @@ def read_workbooks(
     column per ``header`` name, named by ``columns`` (default: the header names
     in lower case).  A header name absent from a sheet gives a null column.
     """
-    names = list(columns) if columns is not None else [h.lower() for h in header]
-    schema = T.StructType(
-        [T.StructField("workbook", T.StringType()), T.StructField("sheet_row", T.LongType())]
-        + [T.StructField(n, T.StringType()) for n in names]
-    )
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", path_glob)
-        .option("recursiveFileLookup", "true")
-        .load(paths if isinstance(paths, str) else list(paths))
-        .select("path", "content")
-    )
-    header_t = tuple(header)
-    col_names = [f.name for f in schema.fields]
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                name = urllib.parse.unquote(posixpath.basename(path))
-                rows = decode_workbook(name, bytes(content), sheet, skip_rows, header_t)
-                # Hand rows back in bounded batches, however long the sheet is.
-                for start in range(0, max(len(rows), 1), ROWS_PER_BATCH):
-                    frame = pd.DataFrame(rows[start:start + ROWS_PER_BATCH], columns=col_names)
-                    frame["sheet_row"] = frame["sheet_row"].astype("int64")
-                    yield frame
-
-    return files.mapInPandas(decode, schema)
+    register(spark)
+    folders = [paths] if isinstance(paths, str) else list(paths)
+    options = {"folders": json.dumps(folders), "header": json.dumps(list(header)), "sheet": sheet, "skip_rows": skip_rows, "glob": path_glob}
+    return spark.read.format(FORMAT).options(**options).load().toDF("workbook", "sheet_row", *(columns or [h.lower() for h in header]))
+
+
+def write_workbooks(
+    rows: DataFrame, folder: str, name: str, order_by: Sequence[str], header: dict[str, str], sheet: str = "sample", skip_rows: int = 5
+) -> None:
+    """Write one workbook per value of the column ``name``, its rows ordered by ``order_by``.
+
+    ``header`` maps each heading to its column.  Text becomes text cells, numbers number
+    cells, nulls blank cells.  Each workbook is written by one task, which holds a few rows at
+    a time.  A workbook that already exists fails the write.
+    """
+    register(rows.sparkSession)
+    dealt = rows.repartition(name).sortWithinPartitions(name, *order_by).select(name, *header.values())
+    options = {"header": json.dumps(list(header)), "sheet": sheet, "skip_rows": skip_rows}
+    dealt.write.format(FORMAT).options(**options).mode("append").save(folder)
