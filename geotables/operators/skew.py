@@ -24,12 +24,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.01
+ROWS_PER_TASK = 500_000
 
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def dealt_by(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """``df`` shuffled by ``keys`` into parts of about ``ROWS_PER_TASK`` rows; it has about ``n_rows``.
+
+    Grouping by the keys, alone or with more columns, then needs no shuffle, and the memory
+    of a task stays the same however many rows there are.  A grouping that shuffles by itself
+    uses a fixed number of parts, which grow with the table.
+    """
+    parts = max(int(df.sparkSession.sparkContext.defaultParallelism), -(-n_rows // ROWS_PER_TASK))
+    return df.repartition(parts, *keys)
+
+
 def _row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*[F.col(c) for c in df.columns])
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from geotables.functions.numbers import parse_number, parse_slash_date
 from geotables.operators.exact_means import exact_ratio, whole_numbers
 from geotables.operators.relational import enrich
+from geotables.operators.skew import dealt_by
 from geotables.plans.sql import num, slash_date
 from geotables.session import reliable_checkpoint
 from geotables.tables import EXPECTED_DAILY_HEADER
@@ -84,20 +85,22 @@ def summary_history(files: DataFrame, rows: DataFrame) -> DataFrame:
     replaced.  The sums are exact whole numbers, so nothing of a replaced file stays behind.
     They meet per entity only after being added up per day.
     """
-    lines = rows.where("id is not null").select("file_id", "id", "value1", "value2", F.lit(None).cast("string").alias("line"))
-    held = whole_numbers(lines, ["file_id", "id"], ["value1", "value2", "line"]).where("power is not null or which = 2")
-    held = held.groupBy("file_id", "id", "which", "power").agg(
+    lines = rows.where("id is not null").join(standing_files(files), "file_id")
+    keys, n_cells = ["file_id", "since", "until", "id"], 3 * rows.count()
+    lines = dealt_by(lines, ["file_id", "id"], n_cells).select(*keys, "value1", "value2", F.lit(None).cast("string").alias("line"))
+    held = whole_numbers(lines, keys, ["value1", "value2", "line"]).where("power is not null or which = 2")
+    held = held.groupBy(*keys, "which", "power").agg(
         F.sum("whole").alias("total"), F.count("whole").alias("n"), F.count(F.lit(1)).alias("lines")
     )
     turns = F.array(F.struct(F.col("since").alias("day"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("sign")))
-    events = standing_files(files).select("file_id", F.explode(turns).alias("turn")).select("file_id", "turn.*").where("day is not null")
-    changes = held.join(events, "file_id").groupBy("id", "day", "which", "power").agg(
+    events = held.select("*", F.explode(turns).alias("turn")).select("*", "turn.*").drop("turn").where("day is not null")
+    changes = dealt_by(events, ["id", "day"], n_cells).groupBy("id", "day", "which", "power").agg(
         F.sum(F.col("total") * F.col("sign")).alias("total"),
         *[F.sum(F.col(c) * F.col("sign")).alias(c) for c in ("n", "lines")], F.sum("sign").alias("files"),
     )
     change = F.struct("day", "which", "power", "total", "n", "lines", "files")
     states = F.arrow_udf(_running_means, SPELL)(F.array_sort(F.collect_list(change)))
-    return changes.groupBy("id").agg(states.alias("states")).select("id", F.inline("states"))
+    return dealt_by(changes, ["id"], n_cells).groupBy("id").agg(states.alias("states")).select("id", F.inline("states"))
 
 
 def means_on(history: DataFrame, day: dt.date) -> DataFrame:

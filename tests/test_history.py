@@ -12,6 +12,7 @@ import pytest
 from conftest import data_dir
 from geotables import queries as Q
 from geotables import tables as T
+from geotables.operators import skew
 from geotables.plans import history, suggestions, tiles
 from oracle import compare, duckdb_rows
 
@@ -105,3 +106,14 @@ def test_suggested_ids(spark):
         own = [k for (k,) in known if suggestions.plain_id(k) is not None and suggestions.plain_id(k) == suggestions.plain_id(row[2])]
         expected += [(*row, k, len(own)) for k in own or [None]]
     assert sorted(map(repr, map(tuple, Q.roster_id_suggestions(spark, root).collect()))) == sorted(map(repr, expected))
+
+
+def test_tasks_of_the_history_keep_their_size_as_the_lines_grow(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    lines = [(1, n, "2024/1/1", str(n), "1", "2", None, None) for n in range(200)]
+    listing = [(1, "a", T.EXPECTED_DAILY_HEADER, 1, dt.datetime(2024, 1, 2))]
+    rows = spark.createDataFrame(lines, "file_id long, line_no long, date string, id string, value1 string, value2 string, lat string, long string")
+    files = spark.createDataFrame(listing, "file_id long, path string, header string, byte_size long, modified_at timestamp_ntz")
+    found = history.summary_history(files, rows)
+    assert found.rdd.getNumPartitions() == 60
+    assert found.count() == 200
