@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geotables.functions.numbers import is_bad_cell, parse_number, parse_slash_date
 from geotables.operators.files import lines_of, usable_files
 from geotables.operators.relational import cast_measures
+from geotables.operators.skew import dealt_by
 from geotables.plans.sql import USABLE_FILES_SQL, bad_cell, num, slash_date
 from geotables.tables import CELL_COLUMNS
 
@@ -61,7 +62,7 @@ def redelivery_changes(files: DataFrame, rows: DataFrame) -> DataFrame:
 def measurement_daily_reconciliation(measurements: DataFrame, files: DataFrame, rows: DataFrame) -> DataFrame:
     """Per entity and day: lines in the measurements and in usable daily files, and whether their values agree.
 
-    Lines are counted per pair of values first, so that a busy entity or day is never gathered in one task.
+    Lines are dealt out by entity and day, so that a busy entity or day is never gathered in one task.
     """
 
     def dated(lines: DataFrame, measured: int) -> DataFrame:
@@ -70,7 +71,8 @@ def measurement_daily_reconciliation(measurements: DataFrame, files: DataFrame,
         return lines.select("id", parse_slash_date("date").alias("day"), *values, *sides)
 
     lines = dated(measurements, 1).unionByName(dated(lines_of(usable_files(files), rows), 0))
-    pairs = lines.where("id is not null and day is not null").groupBy("id", "day", *VALUES).agg(
+    known = lines.where("id is not null and day is not null")
+    pairs = dealt_by(known, ["id", "day"], measurements.count() + rows.count()).groupBy("id", "day", *VALUES).agg(
         F.sum("measured").alias("measured"), F.sum("daily").alias("daily")
     )
     days = pairs.groupBy("id", "day").agg(

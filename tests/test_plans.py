@@ -14,6 +14,8 @@ import re
 import pytest
 
 from conftest import data_dir
+from geotables.operators import skew
+from geotables.plans import comparisons
 from geotables import queries as Q
 
 PLANNED = [
@@ -108,3 +110,14 @@ def test_summary_shuffles_each_input_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert plan.count("Exchange hashpartitioning") == 3
     assert plan.count("partial_avg") == 2 and "partial_min" in plan
+
+
+def test_tasks_of_the_reconciliation_keep_their_size_as_the_lines_grow(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    cells = "date string, id string, value1 string, value2 string, lat string, long string"
+    lines = spark.createDataFrame([(n, "2024/1/1", str(n), "1", "2", None, None) for n in range(300)], f"line_no long, {cells}")
+    rows = spark.createDataFrame([], f"file_id long, line_no long, {cells}")
+    files = spark.createDataFrame([], "file_id long, path string, header string, byte_size long, modified_at timestamp_ntz")
+    found = comparisons.measurement_daily_reconciliation(lines, files, rows)
+    assert found.rdd.getNumPartitions() == 30
+    assert found.where("status = 'only_measurements'").count() == 300
