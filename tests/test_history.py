@@ -117,3 +117,12 @@ def test_tasks_of_the_history_keep_their_size_as_the_lines_grow(spark, monkeypat
     found = history.summary_history(files, rows)
     assert found.rdd.getNumPartitions() == 60
     assert found.count() == 200
+
+
+def test_lines_are_dealt_out_by_block_and_not_by_tile(spark):
+    ends = [(1, 130.0, 30.0, 145.0, 44.0), (2, 145.0, 31.0, 131.0, 43.0), (3, 140.0, 35.0, 140.0, 35.0)]
+    lines = spark.createDataFrame(ends, "edge_no long, source_long double, source_lat double, target_long double, target_lat double")
+    blocks = tiles.lines_by_block(lines)
+    crossed = tiles.lines_by_tile(blocks)
+    assert blocks.count() * 4 < crossed.count()
+    assert crossed.select("edge_no", "tile_x", "tile_y").distinct().count() == crossed.count()
