@@ -1,8 +1,8 @@
 """Convert a folder of delivered CSV files to UTF-8 with a byte-order mark, file by file.
 
 Records are decoded as they are, so line order and every cell keep their spelling.  Each
-delivered file becomes one file, in a folder that carries its path; its records are dealt
-to one task and written in order.  The new files count only once the whole set is committed,
+delivered file becomes one file under the same path; its records are dealt to one task and
+written in order.  The new files count only once the whole set is committed,
 so a failed task or run leaves nothing half converted.
 """
 
@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotables.plans.sql import CURRENT_FILES_SQL
+from geotables.session import join_path, reliable_checkpoint
 from geotables.sinks import products
-from geotables.sources.csv import DIALECT, canonical_uri, fail_on_replacement, list_files, record_text
+from geotables.sinks.text_files import write_text_files
+from geotables.sources.csv import DIALECT, fail_on_replacement, list_files, path_below, record_text
 from geotables.sources.records import csv_records
 
 CONVERTED = "converted_files"
+WRITTEN = "_written"  # lists the new files; readers pass over its name
 MARK = "﻿"
 
 
@@ -31,37 +34,31 @@ def convert_files(
     """
     listing = list_files(spark, folder, pattern)
     records = csv_records(spark, folder, pattern, recursive=True)
-    texts = fail_on_replacement(
-        records.select(canonical_uri(F.col("file")).alias("uri"), "position", record_text(spark, encoding).alias("text")), "conversion"
-    )
-    lines = texts.join(listing, "uri").select(
-        "path", "position", F.when(F.col("position") == 0, F.concat(F.lit(MARK), "text")).otherwise(F.col("text")).alias("value")
+    texts = fail_on_replacement(records.select("file", "position", record_text(spark, encoding).alias("text")), "conversion")
+    lines = texts.select(
+        path_below(spark, folder, F.col("file")).alias("path"), "position",
+        F.when(F.col("position") == 0, F.concat(F.lit(MARK), "text")).otherwise(F.col("text")).alias("value"),
     )
 
     def write(target: str) -> None:
-        ordered = lines.repartition("path").sortWithinPartitions("path", "position")
-        ordered.select("value", "path").write.partitionBy("path").text(target)
+        write_text_files(lines, target, "position").write.parquet(join_path(target, WRITTEN))
 
     written = products.write_product(spark, out, CONVERTED, run_id, write, "csv")
-    done = _files(spark, written).select("path", F.lit("converted").alias("status"))
+    done = spark.read.schema("path string").parquet(join_path(written, WRITTEN)).select("path", F.lit("converted").alias("status"))
     return listing.select("path").join(done, "path", "left").select("path", F.coalesce("status", F.lit("empty")).alias("status"))
 
 
-def _files(spark: SparkSession, written: str) -> DataFrame:
-    """The path each new file stands for."""
-    lines = spark.read.schema("value string, path string").text(written)
-    return lines.select("path", F.col("_metadata.file_path").alias("file")).distinct()
-
-
 def read_converted(spark: SparkSession, out: str, n_cells: int = 6) -> DataFrame:
     """The data lines of the converted files: ``path, position`` (from 1), ``header`` and ``cell1`` to the last."""
     written = products.require_version(spark, out, CONVERTED)
-    records = csv_records(spark, written, recursive=True).select("file", "position", record_text(spark, "utf-8").alias("text"))
+    path = path_below(spark, written, F.col("file")).alias("path")
+    # Stored once: opening many small files takes longer than reading their records.
+    records = reliable_checkpoint(csv_records(spark, written, recursive=True).select(path, "position", record_text(spark, "utf-8").alias("text")))
     header = F.regexp_replace("text", f"^{MARK}", "")
-    heads = records.where("position = 0").select("file", header.alias("header")).join(_files(spark, written), "file")
+    heads = records.where("position = 0").select("path", header.alias("header"))
     names = [f"cell{i}" for i in range(1, n_cells + 1)]
     cells = F.from_csv("text", F.lit(", ".join(f"{n} string" for n in names)), DIALECT | {"multiLine": "true", "mode": "FAILFAST"})
-    return records.where("position > 0").join(heads, "file").select("path", "position", "header", cells.alias("c")).select(
+    return records.where("position > 0").join(heads, "path").select("path", "position", "header", cells.alias("c")).select(
         "path", "position", "header", "c.*"
     )
 

@@ -9,6 +9,7 @@ import pytest
 
 from geotables.plans.conversion import CONVERTED, convert_files, read_converted
 from geotables.sinks import products
+from geotables.sinks.text_files import write_text_files
 from geotables.sources.csv import read_text_csv, read_typed_csv
 from geotables.sources.records import csv_records
 
@@ -61,6 +62,29 @@ def test_files_of_a_folder_keep_their_own_records(spark, workdir, split_every):
     assert sorted(map(tuple, rows.collect())) == sorted((i, f"{n}.csv\n{i}") for i in range(40) for n in "abc")
 
 
+def test_small_files_share_a_task(spark, workdir, split_every):
+    for n in range(200):
+        with open(os.path.join(workdir, f"{n}.csv"), "w") as out:
+            out.write(f'N,V\n{n},"a\n""b"""\n\n{n},c\n')
+    split_every(100)
+    spark.conf.set("spark.sql.files.openCostInBytes", 100)
+    records = csv_records(spark, workdir)
+    assert records.rdd.getNumPartitions() < 100 < spark.read.text(workdir).rdd.getNumPartitions()
+    found = sorted((r["position"], bytes(r["record"]).decode()) for r in records.collect())
+    assert found == sorted([(0, "N,V")] * 200 + [(1, f'{n},"a\n""b"""') for n in range(200)] + [(2, f"{n},c") for n in range(200)])
+
+
+def test_text_files_are_written_whole_under_their_own_paths(spark, workdir):
+    rows = [("a/x", n, f"髙{n}") for n in range(2500)] + [("a/empty", 0, None), ("b", 1, "2"), ("b", 0, "1")]
+    for _ in range(2):  # as when tasks are repeated
+        written = write_text_files(spark.createDataFrame(rows, "path string, n int, value string"), workdir, "n", "cp932")
+        assert sorted(r["path"] for r in written.collect()) == ["a/empty", "a/x", "b"]
+    found = {os.path.relpath(os.path.join(d, f), workdir) for d, _, files in os.walk(workdir) for f in files}
+    assert found == {"a/empty", "a/x", "b"}
+    texts = [open(os.path.join(workdir, name), encoding="cp932").read() for name in ("a/empty", "a/x", "b")]
+    assert texts == ["", "".join(f"髙{n}\n" for n in range(2500)), "1\n2\n"]
+
+
 def test_an_unclosed_quote_fails_the_read(spark, workdir):
     with open(os.path.join(workdir, "open.csv"), "w") as out:
         out.write('A,B\n1,"2\n3,4\n')
