@@ -8,6 +8,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from geotables import queries as Q
@@ -126,3 +127,14 @@ def test_lines_are_dealt_out_by_block_and_not_by_tile(spark):
     crossed = tiles.lines_by_tile(blocks)
     assert blocks.count() * 4 < crossed.count()
     assert crossed.select("edge_no", "tile_x", "tile_y").distinct().count() == crossed.count()
+
+
+def test_tasks_that_write_line_tiles_keep_their_size_as_the_lines_grow(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "ROWS_PER_TASK", 50)
+    ends = [(n, 130.0 + n / 100, 30.0, 131.0 + n / 100, 31.0 + n / 50) for n in range(200)]
+    lines = spark.createDataFrame(ends, "edge_no long, source_long double, source_lat double, target_long double, target_lat double")
+    dealt = tiles.dealt_by_block(lines)
+    sizes = [r["count"] for r in tiles.lines_by_tile(dealt).groupBy(F.spark_partition_id()).count().collect()]
+    n_rows = tiles.tiled_lines(lines).count()
+    assert sum(sizes) == n_rows and dealt.rdd.getNumPartitions() == -(-n_rows // 50)
+    assert max(sizes) < 4 * 50
