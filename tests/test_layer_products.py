@@ -52,6 +52,21 @@ def test_large_roster_splits_a_file_over_tasks(spark, monkeypatch):
     assert [r["line_no"] for r in got if r["line_no"]] == [2]
 
 
+def _header_only_files(spark, n_files, n_ids):
+    """Files without lines, no lines, and roster IDs to align them to."""
+    files = spark.range(n_files).select(F.col("id").alias("file_id"), F.concat(F.lit("f"), F.col("id")).alias("path"))
+    cells = ", ".join(f"{c} string" for c in T.CELL_COLUMNS)
+    rows = spark.createDataFrame([], f"file_id long, line_no long, {cells}")
+    return files, rows, spark.range(n_ids).select(F.col("id").cast("string").alias("id"))
+
+
+def test_empty_rows_are_made_in_generated_code(spark):
+    aligned = daily.align_to_roster(*_header_only_files(spark, 2, 50))
+    assert aligned.count() == 100
+    plan = aligned._jdf.queryExecution().executedPlan().toString()
+    assert "array_except" in plan and "lambda" not in plan
+
+
 @pytest.mark.parametrize("block", [1, 4096])
 def test_alignment_to_map_nodes_compares_ids_as_text_and_places_as_numbers(spark, block):
     files = spark.createDataFrame([(1, "a"), (2, "b")], "file_id long, path string")
