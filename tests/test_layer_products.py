@@ -67,6 +67,15 @@ def test_empty_rows_are_made_in_generated_code(spark):
     assert "array_except" in plan and "lambda" not in plan
 
 
+def test_aligned_rows_take_less_than_a_byte_each(spark, workdir):
+    files, rows, ids = _header_only_files(spark, 2, 100_000)
+    path = products.write_aligned(spark, daily.align_to_roster(files, rows, ids), workdir, "run")
+    size = sum(os.path.getsize(os.path.join(folder, f)) for folder, _, names in os.walk(path) for f in names)
+    assert size < 200_000
+    back = products.read_aligned(spark, workdir)
+    assert back.select("file_id", "id").distinct().count() == back.count() == 200_000
+
+
 @pytest.mark.parametrize("block", [1, 4096])
 def test_alignment_to_map_nodes_compares_ids_as_text_and_places_as_numbers(spark, block):
     files = spark.createDataFrame([(1, "a"), (2, "b")], "file_id long, path string")
